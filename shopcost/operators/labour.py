@@ -167,7 +167,11 @@ def laser_program_weeks(kept: DataFrame) -> DataFrame:
 
 def laser_program_facts(kept: DataFrame, nest: DataFrame, routing: DataFrame) -> DataFrame:
     """(program, week, part, product) rows: pieces and allocated seconds, summed over runs."""
-    pw = laser_program_weeks(kept)
+    return program_week_facts(laser_program_weeks(kept), nest, routing)
+
+
+def program_week_facts(pw: DataFrame, nest: DataFrame, routing: DataFrame) -> DataFrame:
+    """Fan (program, week, jobs, job_s) rows out to the program's parts and products."""
     joined = _attach_program_parts(pw, program_parts(nest, routing))
     return joined.select(
         "program_id", "week_no", "part_no", "parent_no", "jobs",

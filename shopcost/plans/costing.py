@@ -15,6 +15,7 @@ from shopcost.operators import labour as lb
 from shopcost.operators import material as mt
 from shopcost.operators import reports as rp
 from shopcost.plans.run import CODES, CostingRun
+from shopcost.sources.sinks import output_path, read_report, write_report
 
 UNIT_COLUMNS = ["part_no", "parent_no", "qty", "allocated_cost", "unit_cost"]
 EXTENDED_COLUMNS = UNIT_COLUMNS + ["required_qty", "extended_cost"]
@@ -147,6 +148,17 @@ def cost_sheet_frame(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).cost_sheet
 
 
+def cost_sheet(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The flagship cost sheet, written as a report table with a header and read back.
+
+    Each run replaces the previous report at ``out`` (by default below the shared folder).
+    """
+    sheet = cost_sheet_frame(spark, folder)
+    path = out or output_path(spark, "cost_sheet", folder)
+    write_report(sheet, path)
+    return read_report(spark, path, sheet.schema)
+
+
 def full_cost_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """Cost sheet with nesting, welding, paint, assembly and outsourced costs.
 

@@ -1,4 +1,4 @@
--- DuckDB check of the 'weekly_cost_rows' result; runs after the row definitions of costing_rows.sql.
+-- DuckDB check of the 'weekly_cost_run' result; runs after the row definitions of costing_rows.sql.
 SELECT week_no, process, part_no, parent_no, CAST(sum(qty) AS BIGINT) AS qty,
        coalesce(sum(cost), 0) AS allocated_cost, coalesce(sum(cost), 0) / nullif(sum(qty), 0) AS unit_cost
 FROM (SELECT week_no, 'laser' AS process, part_no, parent_no, q AS qty, cost FROM laser_rows
