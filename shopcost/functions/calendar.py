@@ -56,7 +56,14 @@ def ended_in(end: Column | str, rng: DateRange) -> Column:
     return _c(end).between(ts_literal(rng.start), ts_literal(rng.end))
 
 
+def range_rule(process: str, start: Column | str, end: Column | str, rng: DateRange) -> Column:
+    """The range test of ``process`` as plain comparisons, null for a job without an end.
+
+    Used as a filter it reaches the Parquet reader as pushed filters (a null drops the row).
+    """
+    return ended_in(end, rng) if process == "welding" else within(start, end, rng)
+
+
 def kept_flag(process: str, start: Column | str, end: Column | str, rng: DateRange) -> Column:
     """Boolean range membership for ``process``; a job without an end is never kept."""
-    rule = ended_in(end, rng) if process == "welding" else within(start, end, rng)
-    return F.coalesce(rule, F.lit(False))
+    return F.coalesce(range_rule(process, start, end, rng), F.lit(False))

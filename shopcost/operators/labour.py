@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from shopcost.config import (BENDING, BENDING_CODE, LASER, LASER_CODE, NESTING,
                              UNATTRIBUTED, WELDING, DateRange)
-from shopcost.functions.calendar import duration_s, kept_flag, to_minutes, week_no
+from shopcost.functions.calendar import duration_s, kept_flag, range_rule, to_minutes, week_no
 from shopcost.functions.money import extend, floor_quantity, pro_rata, repair_done_qty, sum0
 from shopcost.functions.text import part_prefix, std_minutes
 
@@ -50,7 +50,7 @@ def kept_jobs(log: DataFrame, process: str, rng: DateRange) -> DataFrame:
     The range test is a plain comparison on the scan columns, so it reaches the Parquet
     reader as a pushed filter.
     """
-    return (log.filter(kept_flag(process, "start_ts", "end_ts", rng))
+    return (log.filter(range_rule(process, "start_ts", "end_ts", rng))
             .withColumns({"week_no": week_no("start_ts"),
                           "duration_s": duration_s("start_ts", "end_ts")}))
 

@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from shopcost.config import BENDING, LASER, REPORTING_YEAR_2025, WELDING, DateRange
-from shopcost.functions.calendar import duration_s, kept_flag
+from shopcost.functions.calendar import duration_s, kept_flag, range_rule
 from shopcost.plans.run import CostingRun
 from shopcost.sources import commits, joblogs
 from shopcost.sources.sinks import output_path, read_report, write_report
@@ -75,9 +74,16 @@ def fault_reasons(log: DataFrame, process: str, known: DataFrame,
         ("unknown", item.isNull() | F.col("is_known").isNull()),
     ]
     if with_repeat:
+        # Smallest log_id per distinct row: an aggregate with a map-side partial step, joined
+        # back null-safely, so a row repeated very often never lands whole in one task.
         others = [c for c in log.columns if c != "log_id"]
-        flagged = flagged.withColumn("first_id",
-                                     F.min("log_id").over(Window.partitionBy(*others)))
+        firsts = log.groupBy(*others).agg(F.min("log_id").alias("first_id"))
+        firsts = firsts.select(*[F.col(c).alias(f"_first_{c}") for c in others], "first_id")
+        cond = None
+        for c in others:
+            eq = flagged[c].eqNullSafe(firsts[f"_first_{c}"])
+            cond = eq if cond is None else cond & eq
+        flagged = flagged.join(firsts, cond, "left")
         checks.append(("repeat", F.col("log_id") > F.col("first_id")))
     checks.append(("outside", ~kept_flag(process, "start_ts", "end_ts", rng)))
     reasons = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
@@ -126,7 +132,7 @@ def export_rows(log: DataFrame, process: str, rng: DateRange = REPORTING_YEAR_20
                 ) -> DataFrame:
     """Kept rows of one log with week, duration and item; nothing is repaired."""
     from shopcost.functions.calendar import week_no
-    return (log.filter(kept_flag(process, "start_ts", "end_ts", rng))
+    return (log.filter(range_rule(process, "start_ts", "end_ts", rng))
             .select("log_id", "start_ts", "end_ts",
                     duration_s("start_ts", "end_ts").alias("duration_s"),
                     F.col(joblogs.ITEM[process]).alias("item"), "done_qty",
@@ -145,7 +151,7 @@ def job_detail_export(spark: SparkSession, folder: str, out: str | None = None,
     frames = []
     for process, log in joblogs.read_logs(spark, folder).items():
         rows = export_rows(log, process)
-        n = files_per_week or spark.sparkContext.defaultParallelism
+        n = files_per_week or int(spark.conf.get("spark.sql.shuffle.partitions"))
         ordered = (rows.repartitionByRange(n, "week_no", "start_ts", "log_id")
                    .sortWithinPartitions("week_no", "start_ts", "log_id"))
         path = f"{out}/{process}"

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from shopcost.config import LASER, REPORTING_YEAR_2025
-from shopcost.functions.calendar import duration_s, kept_flag, week_no
+from shopcost.functions.calendar import duration_s, range_rule, week_no
 from shopcost.operators import labour as lb
 from shopcost.plans import pipelines
 from shopcost.sources import commits, joblogs
@@ -83,7 +83,7 @@ def stream_job_ingest(spark: SparkSession, folder: str, store: str | None = None
 
 def _kept_stream(spark: SparkSession, folder: str, process: str) -> DataFrame:
     log = log_stream(spark, folder, process)
-    return (log.filter(kept_flag(process, "start_ts", "end_ts", REPORTING_YEAR_2025))
+    return (log.filter(range_rule(process, "start_ts", "end_ts", REPORTING_YEAR_2025))
             .withColumns({"week_no": week_no("start_ts"),
                           "duration_s": duration_s("start_ts", "end_ts")}))
 
