@@ -1,10 +1,10 @@
-"""Analyses over the costing inputs: job-time statistics, the multi-level BOM and learned
-standard welding times.
+"""Analyses over the costing inputs: job-time statistics, station load, the multi-level BOM
+and learned standard welding times.
 
 The approximate statistics use Spark's sketch aggregates (``percentile_approx`` and
 HyperLogLog++ ``approx_count_distinct``), which merge partial sketches map-side, so a busy
 week never needs all its rows in one task. The BOM walks are iterative joins, one level per
-step, with lineage cut by a checkpoint every few levels.
+step, with lineage cut by a checkpoint after every level.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcost.config import WELDING
 from shopcost.operators import bom, estimates
 from shopcost.operators import labour as lb
 from shopcost.plans.run import CostingRun
@@ -83,3 +82,23 @@ def welding_cost_with_estimates(spark: SparkSession, folder: str) -> DataFrame:
     out = unit.join(flags, unit["parent_no"] == flags["std_parent"], "left")
     return out.select("parent_no", "qty", "allocated_cost", "unit_cost",
                       F.coalesce(F.col("estimated"), F.lit(False)).alias("estimated"))
+
+
+def station_weekly_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs and busy time of each machine or welder per week, and its share of the week.
+
+    Station names are compared as written (a trailing space or other case is another
+    station). share is the station's job seconds over all job seconds of its process that
+    week; the per-week totals hold at most 54 rows per process, so they are broadcast.
+    """
+    run = CostingRun.load(spark, folder)
+    frames = [run.kept(p).select(F.lit(p).alias("process"),
+                                 F.col(joblogs.STATION[p]).alias("station"), "week_no",
+                                 "duration_s")
+              for p in joblogs.PROCESSES]
+    per = (lb.stack(frames).groupBy("process", "station", "week_no")
+           .agg(F.count(F.lit(1)).alias("jobs"), F.sum("duration_s").alias("busy_seconds")))
+    weeks = per.groupBy("process", "week_no").agg(F.sum("busy_seconds").alias("week_seconds"))
+    out = per.join(F.broadcast(weeks), ["process", "week_no"])
+    return out.select("process", "station", "week_no", "jobs", "busy_seconds",
+                      F.try_divide(F.col("busy_seconds"), F.col("week_seconds")).alias("share"))
