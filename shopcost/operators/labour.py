@@ -179,9 +179,14 @@ def program_week_facts(pw: DataFrame, nest: DataFrame, routing: DataFrame) -> Da
         (F.col("job_s") * F.col("q") / F.col("split_total")).alias("alloc_s"))
 
 
-def laser_facts(kept: DataFrame, nest: DataFrame, routing: DataFrame) -> DataFrame:
-    """(week, part, product) rows with pieces and allocated seconds."""
-    return (laser_program_facts(kept, nest, routing)
+def laser_facts(kept: DataFrame, nest: DataFrame, routing: DataFrame,
+                program_weeks: DataFrame | None = None) -> DataFrame:
+    """(week, part, product) rows with pieces and allocated seconds.
+
+    ``program_weeks`` may supply the log already reduced by ``laser_program_weeks``.
+    """
+    pw = program_weeks if program_weeks is not None else laser_program_weeks(kept)
+    return (program_week_facts(pw, nest, routing)
             .groupBy("week_no", "part_no", "parent_no")
             .agg(F.sum("qty").alias("qty"), F.sum("alloc_s").alias("alloc_s")))
 
@@ -244,13 +249,15 @@ def _attach_bending_edges(df: DataFrame, routing: DataFrame) -> DataFrame:
     ).drop("edge_part", "edge_parent")
 
 
-def bending_facts(kept: DataFrame, routing: DataFrame) -> DataFrame:
+def bending_facts(kept: DataFrame, routing: DataFrame, part_weeks: DataFrame | None = None
+                  ) -> DataFrame:
     """(week, part, product) rows: repaired pieces and job seconds, edges fanned out.
 
     A zero count is repaired from the edge's required quantity, so the per-part weekly
     aggregate keeps zero jobs apart until the edge is known.
     """
-    joined = _attach_bending_edges(bending_part_weeks(kept), routing)
+    pw = part_weeks if part_weeks is not None else bending_part_weeks(kept)
+    joined = _attach_bending_edges(pw, routing)
     qty = F.when(F.col("counted_jobs") > 0,
                  F.coalesce(F.col("qty_nonzero"), F.lit(0))
                  + F.col("zero_jobs") * floor_quantity("required_qty"))
@@ -308,14 +315,20 @@ def _std_rows(std_times: DataFrame, minutes: DataFrame | None = None) -> DataFra
                             std_minutes("std_time").alias("m"))
 
 
+def welding_parent_weeks(productive: DataFrame) -> DataFrame:
+    """One row per (product, week): productive jobs and units done."""
+    return (productive.groupBy("parent_no", "week_no")
+            .agg(F.count(F.lit(1)).alias("jobs"), F.sum("done_qty").alias("done")))
+
+
 def welding_facts(productive: DataFrame, std_times: DataFrame,
-                  minutes: DataFrame | None = None) -> DataFrame:
+                  minutes: DataFrame | None = None, parent_weeks: DataFrame | None = None
+                  ) -> DataFrame:
     """(week, product) rows: paired rows, units and standard minutes ``s``.
 
     A product listed twice in the standard times counts each job twice.
     """
-    pw = (productive.groupBy("parent_no", "week_no")
-          .agg(F.count(F.lit(1)).alias("jobs"), F.sum("done_qty").alias("done")))
+    pw = parent_weeks if parent_weeks is not None else welding_parent_weeks(productive)
     std = _std_rows(std_times, minutes)
     joined = pw.join(std, pw["parent_no"].eqNullSafe(std["std_parent"]), "left")
     m = F.coalesce(F.col("m"), F.lit(0))
@@ -324,8 +337,9 @@ def welding_facts(productive: DataFrame, std_times: DataFrame,
                  F.sum(m * F.col("done")).alias("s")))
 
 
-def welding_costed_facts(productive, std_times, wages, minutes=None) -> DataFrame:
-    facts = welding_facts(productive, std_times, minutes)
+def welding_costed_facts(productive, std_times, wages, minutes=None, parent_weeks=None
+                         ) -> DataFrame:
+    facts = welding_facts(productive, std_times, minutes, parent_weeks)
     totals = week_totals(facts, "s")
     return costed(facts, productive, wages, WELDING, "s", totals)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcost.config import BENDING, LASER, NESTING, WELDING
+from shopcost.config import BENDING, LASER, NESTING
 from shopcost.operators import electricity as el
 from shopcost.operators import labour as lb
 from shopcost.operators import material as mt

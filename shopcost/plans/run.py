@@ -17,11 +17,18 @@ from shopcost.operators import electricity as el
 from shopcost.operators import labour as lb
 from shopcost.operators import material as mt
 from shopcost.operators import reports as rp
+from shopcost.session import shared_dir
 from shopcost.sources.tables import Inputs, load_inputs
 
 CODES = {LASER: LASER_CODE, NESTING: LASER_CODE, BENDING: BENDING_CODE}
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Materialize a small intermediate result in the shared checkpoint folder."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 class CostingRun:
     def __init__(self, spark: SparkSession, inputs: Inputs, rng: DateRange = REPORTING_YEAR_2025):
         self.spark = spark
@@ -70,14 +77,35 @@ class CostingRun:
     def weekly_wage_pools(self) -> DataFrame:
         return lb.weekly_wage_pools(self.inputs.wage_weeks)
 
+    # ------------------------------------------------------------------ reduced logs
+    # Each log is reduced once per run to one row per (item, week) and the result is
+    # checkpointed to the shared folder: every cost, total and ledger of the run is derived
+    # from these small tables, so a log is scanned once however many results use it.
+    @cached_property
+    def laser_program_weeks(self) -> DataFrame:
+        return _cut(lb.laser_program_weeks(self.laser_kept))
+
+    @cached_property
+    def bending_part_weeks(self) -> DataFrame:
+        return _cut(lb.bending_part_weeks(self.bending_kept))
+
+    @cached_property
+    def welding_parent_weeks(self) -> DataFrame:
+        return _cut(lb.welding_parent_weeks(self.welding_productive))
+
     # ------------------------------------------------------------------ laser and nesting
     @cached_property
     def laser_facts(self) -> DataFrame:
-        return lb.laser_facts(self.laser_kept, self.inputs.nest_lines, self.inputs.routing_bom)
+        return lb.laser_facts(self.laser_kept, self.inputs.nest_lines, self.inputs.routing_bom,
+                              self.laser_program_weeks)
+
+    @cached_property
+    def laser_week_totals(self) -> DataFrame:
+        return lb.week_totals(self.laser_program_weeks, "job_s")
 
     def _laser_costed(self, process: str) -> DataFrame:
         return lb.costed(self.laser_facts, self.laser_kept, self.inputs.wage_weeks, process,
-                         "alloc_s")
+                         "alloc_s", self.laser_week_totals)
 
     def laser_unit_cost_for(self, process: str) -> DataFrame:
         return lb.unit_costs(self._laser_costed(process), ["part_no", "parent_no"])
@@ -101,19 +129,29 @@ class CostingRun:
 
     @cached_property
     def laser_program_costed(self) -> DataFrame:
-        facts = lb.laser_program_facts(self.laser_kept, self.inputs.nest_lines,
-                                       self.inputs.routing_bom)
-        return lb.costed(facts, self.laser_kept, self.inputs.wage_weeks, LASER, "alloc_s")
+        facts = lb.program_week_facts(self.laser_program_weeks, self.inputs.nest_lines,
+                                      self.inputs.routing_bom)
+        return lb.costed(facts, self.laser_kept, self.inputs.wage_weeks, LASER, "alloc_s",
+                         self.laser_week_totals)
 
     # ------------------------------------------------------------------ bending
     @cached_property
     def bending_facts(self) -> DataFrame:
-        return lb.bending_facts(self.bending_kept, self.inputs.routing_bom)
+        return lb.bending_facts(self.bending_kept, self.inputs.routing_bom,
+                                self.bending_part_weeks)
+
+    @cached_property
+    def bending_week_totals(self) -> DataFrame:
+        return lb.week_totals(self.bending_part_weeks, "job_s")
+
+    @cached_property
+    def bending_costed(self) -> DataFrame:
+        return lb.costed(self.bending_facts, self.bending_kept, self.inputs.wage_weeks,
+                         BENDING, "job_s", self.bending_week_totals)
 
     @cached_property
     def bending_unit_cost(self) -> DataFrame:
-        facts = lb.costed(self.bending_facts, self.bending_kept, self.inputs.wage_weeks,
-                          BENDING, "job_s")
+        facts = self.bending_costed
         facts = facts.filter(F.col("part_no").isNotNull() & F.col("parent_no").isNotNull())
         return lb.unit_costs(facts, ["part_no", "parent_no"])
 
@@ -129,12 +167,19 @@ class CostingRun:
 
     @cached_property
     def welding_facts(self) -> DataFrame:
-        return lb.welding_facts(self.welding_productive, self.inputs.std_times)
+        return lb.welding_facts(self.welding_productive, self.inputs.std_times,
+                                parent_weeks=self.welding_parent_weeks)
+
+    @cached_property
+    def welding_costed(self) -> DataFrame:
+        return lb.welding_costed_facts(self.welding_productive, self.inputs.std_times,
+                                       self.inputs.wage_weeks,
+                                       parent_weeks=self.welding_parent_weeks)
 
     @cached_property
     def welding_unit_cost(self) -> DataFrame:
-        return lb.welding_unit_cost(self.welding_productive, self.inputs.std_times,
-                                    self.inputs.wage_weeks)
+        return lb.unit_costs(self.welding_costed.filter(F.col("parent_no").isNotNull()),
+                             ["parent_no"])
 
     @cached_property
     def welding_allocated_rows(self) -> DataFrame:
@@ -246,10 +291,13 @@ class CostingRun:
     # ------------------------------------------------------------------ weekly history
     @cached_property
     def labour_facts(self) -> dict[str, DataFrame]:
-        i = self.inputs
-        return lb.labour_costed_facts(self.laser_kept, self.bending_kept,
-                                      self.welding_productive, i.nest_lines, i.routing_bom,
-                                      i.std_times, i.wage_weeks)
+        """Costed weekly facts per process: week_no, part_no, parent_no, qty, cost."""
+        keep = ["week_no", "part_no", "parent_no", "qty", "cost"]
+        welding = self.welding_costed.withColumn("part_no", F.col("parent_no"))
+        return {LASER: self._laser_costed(LASER).select(*keep),
+                NESTING: self._laser_costed(NESTING).select(*keep),
+                BENDING: self.bending_costed.select(*keep),
+                WELDING: welding.select(*keep)}
 
     @cached_property
     def weekly_cost_rows(self) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from shopcost.config import BENDING, LASER, WELDING
 from shopcost.functions.calendar import week_no
 from shopcost.sources import commits
-from shopcost.sources.tables import SCHEMAS, conform, read_table
+from shopcost.sources.tables import conform, read_table
 
 PROCESSES = (LASER, BENDING, WELDING)
 LOG_TABLE = {LASER: "laser_jobs", BENDING: "bending_jobs", WELDING: "welding_jobs"}

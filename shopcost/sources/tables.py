@@ -68,10 +68,17 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
-    """Pick the declared columns of table ``name`` by name and cast them to their types."""
-    schema = SCHEMAS[name]
-    out = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    return nan_to_null(out)
+    """Pick the declared columns of table ``name`` by name, cast them, NaN to NULL.
+
+    One projection, so the plan of every job over the table stays small.
+    """
+    cols: list[Column] = []
+    for f in SCHEMAS[name].fields:
+        c = F.col(f.name).cast(f.dataType)
+        if isinstance(f.dataType, DoubleType):
+            c = F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
+        cols.append(c.alias(f.name))
+    return df.select(*cols)
 
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
