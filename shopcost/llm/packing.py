@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import json
 import re
+import sys
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -53,10 +55,9 @@ class Encoder:
     space-separated chunks, most of which repeat.
     """
 
-    def __init__(self, vocabulary: dict[bytes, int], cache: int = 400_000):
+    def __init__(self, vocabulary: dict[bytes, int], cache: int = 1_000_000):
         self.bpe = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=vocabulary,
                                      special_tokens={})
-        self.limit = cache
 
         class Chunks(dict):
             def __missing__(chunks, chunk: str) -> bytes:
@@ -68,7 +69,10 @@ class Encoder:
         self.chunks = Chunks()
 
     def encode_whole(self, text: str) -> bytes:
-        return self.bpe.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        ids = array("I", self.bpe.encode_ordinary(text))
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
 
     def __call__(self, text: str) -> bytes:
         if _DOUBLE_SPACE.search(text):
