@@ -23,8 +23,12 @@ from shopcost.session import shared_dir
 #: Each run of ASCII white space counts as one space.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
-_STATE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk, without space reserved ahead for each of many small stores.
+_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def normalised(text: Column) -> Column:
@@ -54,15 +58,17 @@ def update_state(spark: SparkSession, folder: str, checkpoint: str) -> DataFrame
     stream = spark.readStream.schema(spark.read.parquet(folder).schema).parquet(folder)
     state = stream.groupBy("digest").agg(F.min(_identifier()).alias("first"),
                                          F.count("*").alias("size"))
-    before = spark.conf.get(_STATE)
-    spark.conf.set(_STATE, _ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in _STATE}
+    for key, value in _STATE.items():
+        spark.conf.set(key, value)
     try:
         query = (state.writeStream.outputMode("update").format("noop")
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
+        kept = spark.read.format("statestore").load(checkpoint)
     finally:
-        spark.conf.set(_STATE, before)
-    query.awaitTermination()
-    kept = spark.read.format("statestore").load(checkpoint)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     first, size = kept.schema["value"].dataType.names
     return kept.select("key.digest", F.col("value")[first].alias("first"),
                        F.col("value")[size].alias("size"))
