@@ -22,7 +22,7 @@ from shopcost.session import shared_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 #: Ranks are summed over this many ranges before the cut is looked for.
-RANGES = 1 << 16
+RANGES = 1 << 12
 
 
 def word_count(text: Column) -> Column:
