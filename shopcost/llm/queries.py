@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopcost.llm import domain_score as domain
 from shopcost.llm import exact_copies as copies
-from shopcost.llm import mixing, packing
+from shopcost.llm import licenses, mixing, packing, web_archive
 from shopcost.llm import near_copies as near
 from shopcost.llm import toxicity as toxic
+from shopcost.llm import vector_links as vectors
+from shopcost.session import shared_dir
 
 #: Documents with this probability of being toxic, or more, count as toxic.
 TOXIC = 0.3
@@ -57,3 +61,46 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxic.score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+
+
+def web_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """The record of each page after writing all pages to web archives and reading them back."""
+    archives = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
+    web_archive.write_archives(_table(spark, folder, "pages"), archives)
+
+    def page(record: str) -> Column:
+        return F.nullif(F.substring_index(record, ":", -1), F.lit("")).cast("long")
+
+    found = web_archive.read_archives(spark, archives).where("problem is null")
+    return found.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
+                        "record_type", page("refers_to").alias("refers_to"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices in each document: exact places of three phrases, and labels of all."""
+    exact = list(licenses.NOTICES)[:3]
+    found = licenses.find_notices(_table(spark, folder, "documents")).withColumn(
+        "base", F.filter("found", lambda x: x["notice"].isin(exact) & (x["edits"] == 0)))
+
+    def labels(places: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(places)["label"])), ",")
+
+    closeness = F.transform("found", lambda x: 1 - x["edits"] / F.length(x["notice"]))
+    return found.select(
+        "doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
+        F.array_min(F.col("base")["first_word"]).alias("first_word"),
+        F.array_max(F.col("base")["first_word"]).alias("last_word"),
+        labels("base").alias("base_labels"), labels("found").alias("labels"),
+        F.coalesce(F.array_max(closeness), F.lit(0.0)).alias("score"))
+
+
+def vector_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of near-duplicate embeddings within each label."""
+    return vectors.linked_vectors(_table(spark, folder, "embeddings"))
+
+
+def domain_score(spark: SparkSession, folder: str) -> DataFrame:
+    """How much nearer each document is to those labelled as good than to all documents."""
+    docs = _table(spark, folder, "documents")
+    good = _table(spark, folder, "labels").where("quality = 1")
+    return domain.score(docs, domain.fit(docs, good))
