@@ -83,33 +83,41 @@ class Shingles:
         return found[first], np.add.reduceat(weights[order], first).astype(np.float32)
 
 
+def _gamma_quantiles() -> np.ndarray:
+    """The Gamma(2, 1) distribution in 65,536 equally likely steps."""
+    x = np.geomspace(1e-4, 30, 200_000)
+    return np.interp((np.arange(1 << 16) + 0.5) / (1 << 16), -np.expm1(-x) - x * np.exp(-x), x)
+
+
+_GAMMA = _gamma_quantiles().astype(np.float32)
+_LOG_GAMMA = np.log(_GAMMA)
+
+
 def samples(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """One 64-bit sample per seed by improved consistent weighted sampling.
 
-    Per shingle and seed: r and c follow Gamma(2, 1), b is uniform. The weight is rounded down to
-    the grid t = floor(ln w / r + b), and the shingle with the least c / (y e^r) is drawn, where
-    ln y = r (t - b). The sample is the shingle together with its t.
+    Per shingle and seed, 16 bits of a hash each choose r and c from Gamma(2, 1) and b from the
+    unit interval. The weight is rounded down to the grid t = floor(ln w / r + b), and the shingle
+    with the least c / (y e^r) is drawn, where ln y = r (t - b). The sample is the shingle together
+    with its t.
     """
     best = np.full(len(_SEEDS), np.inf, np.float32)
     drawn = np.zeros(len(_SEEDS), np.uint64)
-    unit = np.float32(2.0 ** -21)
-    low = np.uint64((1 << 21) - 1)
     columns = np.arange(len(_SEEDS))
-    for at in range(0, len(shingles), 1024):
-        part = shingles[at:at + 1024]
+    logs = np.log(weights)[:, None]
+    for at in range(0, len(shingles), 512):
+        part = shingles[at:at + 512]
         x = (part[:, None] ^ _SEEDS) * np.uint64(0xD6E8FEB86659FD93)
         x ^= x >> np.uint64(32)
-        z = x * np.uint64(0x9FB21C651E98DF25)
-        z ^= z >> np.uint64(29)
-
-        def uniform(bits: np.ndarray, shift: int) -> np.ndarray:
-            return ((bits >> np.uint64(shift)) & low).astype(np.float32) * unit + unit / 2
-
-        r = -np.log(uniform(x, 0) * uniform(x, 21))
-        log_c = np.log(-np.log(uniform(z, 0) * uniform(z, 21)))
-        b = uniform(x ^ z, 40)
-        t = np.floor(np.log(weights[at:at + 1024])[:, None] / r + b)
-        rank = log_c - r * (t - b) - r
+        bits = x.view(np.uint16).reshape(*x.shape, 4)
+        r = _GAMMA.take(bits[..., 0], mode="clip")
+        b = bits[..., 2] * np.float32(2.0 ** -16)
+        t = np.floor(logs[at:at + 512] / r + b)
+        rank = _LOG_GAMMA.take(bits[..., 1], mode="clip")
+        b -= t
+        b -= 1
+        b *= r
+        rank += b
         least = rank.argmin(axis=0)
         value = rank[least, columns]
         better = value < best
