@@ -83,8 +83,9 @@ def fit(docs: DataFrame, targets: DataFrame) -> Models:
                 yield from tally.add(keys, int(target), 1)
         yield from tally.rest()
 
-    marked = docs.select("doc_id", "text").join(
-        targets.select("doc_id", F.lit(True).alias("target")).distinct(), "doc_id", "left").select(
+    # The target grows with the corpus, so it is never broadcast
+    listed = targets.select("doc_id", F.lit(True).alias("target")).distinct().hint("merge")
+    marked = docs.select("doc_id", "text").join(listed, "doc_id", "left").select(
         "text", F.coalesce("target", F.lit(False)).alias("target"))
     counted = marked.mapInPandas(pairs, "key long, target long, every long").groupBy("key").agg(
         F.sum("target").alias("target"), F.sum("every").alias("every")).checkpoint()
@@ -98,7 +99,7 @@ def fit(docs: DataFrame, targets: DataFrame) -> Models:
         out[:, rows["word"]] = rows[["target", "every"]].to_numpy(float).T
         return out
 
-    first, second = summed(f"shiftright(key, 20)"), summed(f"key & {_SHIFT - 1}")
+    first, second = summed("shiftright(key, 20)"), summed(f"key & {_SHIFT - 1}")
     kept = counted.where(F.col("every") >= max(2, PAIRS * total)).toPandas().sort_values("key")
     keys, seen = kept["key"].to_numpy(np.int64), kept[["target", "every"]].to_numpy(float).T
     word = (second + 1) / (second.sum(axis=1, keepdims=True) + n)
