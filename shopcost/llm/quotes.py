@@ -109,18 +109,18 @@ def conversations(messages: DataFrame) -> DataFrame:
     parents = found.groupBy("message_id", "parent_id").count().groupBy("message_id").agg(
         F.max_by("parent_id", F.struct("count", "parent_id")).alias("parent_id"))
 
-    # Each round doubles the distance to the ancestor that a message knows
+    # Each round doubles the distance to the ancestor that an open message knows
     known = parsed.select("message_id").join(parents, "message_id", "left").select(
         "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("top"),
-        F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth")).checkpoint()
-    while True:
-        above = known.select(F.col("message_id").alias("top"), F.col("top").alias("higher"),
-                             F.col("depth").alias("more")).where("more > 0")
-        known = known.join(above, "top", "left").select(
-            "message_id", "parent_id", F.coalesce("higher", "top").alias("top"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("higher").isNotNull().alias("moved")).checkpoint()
-        if known.where("moved").isEmpty():
-            break
+        F.when(F.col("parent_id").isNull(), 0).otherwise(1).alias("depth"),
+        F.col("parent_id").isNotNull().alias("open")).checkpoint()
+    while not known.where("open").isEmpty():
+        above = known.where("depth > 0").select(
+            F.col("message_id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
+        known = known.where("not open").unionByName(
+            known.where("open").join(above, "top", "left").select(
+                "message_id", "parent_id", F.coalesce("higher", "top").alias("top"),
+                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+                F.col("higher").isNotNull().alias("open"))).checkpoint()
     return known.join(parsed, "message_id").select(
         "message_id", "parent_id", F.col("top").alias("conversation_id"), "depth", "body")
