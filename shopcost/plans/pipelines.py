@@ -7,16 +7,18 @@ Without a destination the job writes below the shared folder of the cluster
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from shopcost.config import BENDING, LASER, REPORTING_YEAR_2025, WELDING, DateRange
-from shopcost.functions.calendar import duration_s, kept_flag, range_rule
+from shopcost.functions.calendar import duration_s, kept_flag, range_rule, week_no
 from shopcost.plans.run import CostingRun
 from shopcost.sources import commits, joblogs
 from shopcost.sources.sinks import output_path, read_report, write_report
-from shopcost.sources.tables import read_table
+from shopcost.sources.tables import load_inputs, read_table
 
 # ----------------------------------------------------------------------------- ingest
 
@@ -28,7 +30,7 @@ def ingest_job_logs(spark: SparkSession, folder: str, store: str | None = None)
     them as one run; rerunning after a stop neither loses nor repeats rows.
     """
     store = store or output_path(spark, "job_store", folder)
-    joblogs.load_increment(spark, joblogs.read_logs(spark, folder), store)
+    joblogs.load_logs(spark, joblogs.read_logs(spark, folder), store)
     return joblogs.read_store(spark, store)
 
 
@@ -114,7 +116,8 @@ def validate_job_logs(spark: SparkSession, folder: str, out: str | None = None)
     clean = stored.join(reasons, ["process", "log_id"], "left_anti")
     quarantine.write.mode("overwrite").partitionBy("process").parquet(f"{out}/quarantine")
     clean.write.mode("overwrite").partitionBy("process").parquet(f"{out}/clean")
-    return spark.read.parquet(f"{out}/quarantine").select("process", "log_id", "reason")
+    return (spark.read.schema(quarantine.schema).parquet(f"{out}/quarantine")
+            .select("process", "log_id", "reason"))
 
 
 # ----------------------------------------------------------------------------- export
@@ -131,7 +134,6 @@ EXPORT_SCHEMA = StructType([
 def export_rows(log: DataFrame, process: str, rng: DateRange = REPORTING_YEAR_2025
                 ) -> DataFrame:
     """Kept rows of one log with week, duration and item; nothing is repaired."""
-    from shopcost.functions.calendar import week_no
     return (log.filter(range_rule(process, "start_ts", "end_ts", rng))
             .select("log_id", "start_ts", "end_ts",
                     duration_s("start_ts", "end_ts").alias("duration_s"),
@@ -169,34 +171,48 @@ def job_detail_export(spark: SparkSession, folder: str, out: str | None = None,
 
 def weekly_cost_run(spark: SparkSession, folder: str, history: str | None = None,
                     weeks: list[int] | None = None) -> DataFrame:
-    """Upsert per-week unit labour costs into the cost history, one partition per week.
+    """Upsert per-week unit labour costs into the cost history.
 
-    Weeks already committed are skipped unless named in ``weeks``; the pending weeks are
-    written with dynamic partition overwrite, so re-running a week replaces that week's
-    rows only, and each written week is then committed with a marker. A run that stops
-    before its markers is redone from the first week not committed.
+    Each run costs the weeks that have job rows not seen before, however late they came, and
+    those named in ``weeks`` (after a change of wages, say), and reads only the jobs of these
+    weeks. Its rows go to a folder of their own, and one marker then says which run holds each
+    week. So a run that stops early changes nothing, and a week without rows left disappears.
+    When a log was replaced rather than extended, all weeks are costed anew.
     """
     history = history or output_path(spark, "cost_history", folder)
-    data, marks = f"{history}/data", f"{history}/_commits"
-    done = {int(p["week_no"]) for _, p in commits.read_markers(spark, marks)}
-    redo = set(weeks or [])
-    rows = CostingRun.load(spark, folder).weekly_cost_rows
-    skip = sorted(done - redo)
-    if weeks is not None:
-        pending = rows.filter(F.col("week_no").isin(sorted(redo)))
-    else:
-        pending = rows.filter(~F.col("week_no").isin(skip)) if skip else rows
-    (pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("week_no").parquet(data))
-    written = {int(n.split("=", 1)[1]) for n in commits.list_names(spark, data)
-               if n.startswith("week_no=") and "__HIVE_DEFAULT" not in n}
-    for week in sorted(written - done):
-        commits.write_marker(spark, marks, f"week_{week:03d}.json", {"week_no": week})
-    schema = StructType([f for f in rows.schema.fields if f.name != "week_no"]
-                        + [rows.schema["week_no"]])
-    return (spark.read.schema(schema).parquet(data)
-            .select("week_no", "process", "part_no", "parent_no", "qty", "allocated_cost",
-                    "unit_cost"))
+    last = commits.last_marker(spark, f"{history}/_commits") or {"weeks": {}, "logs": {}}
+    inputs = load_inputs(spark, folder)
+    logs = {LASER: inputs.laser_jobs, BENDING: inputs.bending_jobs, WELDING: inputs.welding_jobs}
+    state = joblogs.log_state(logs, {p: e["top"] for p, e in last["logs"].items()})
+    if joblogs.replaced(state, last["logs"]):
+        last = {"weeks": {}, "logs": {}}
+        state = joblogs.log_state(logs, {})
+    touched = sorted({w for s in state.values() for w in s["weeks"]} | set(weeks or []))
+
+    schema = CostingRun(spark, inputs).weekly_cost_rows.schema if not touched else None
+    holders = {int(w): run for w, run in last["weeks"].items()}
+    if touched:
+        def of_weeks(log: DataFrame) -> DataFrame:
+            return log.filter(week_no("start_ts").isin(touched))
+
+        rows = CostingRun(spark, replace(
+            inputs, laser_jobs=of_weeks(inputs.laser_jobs), bending_jobs=of_weeks(inputs.bending_jobs),
+            welding_jobs=of_weeks(inputs.welding_jobs))).weekly_cost_rows
+        schema, run = rows.schema, commits.new_run_id()
+        rows.write.partitionBy("week_no").parquet(f"{history}/data/run={run}")
+        written = {int(n.split("=", 1)[1]) for n in commits.list_names(spark, f"{history}/data/run={run}")
+                   if n.startswith("week_no=") and "__HIVE_DEFAULT" not in n}
+        holders = {w: r for w, r in holders.items() if w not in touched} | {w: run for w in written}
+        commits.write_marker(spark, f"{history}/_commits", f"{run}.json", {
+            "weeks": holders, "logs": {p: {"top": s["top"], "digest": s["digest"]} for p, s in state.items()}})
+    columns = ["week_no", "process", "part_no", "parent_no", "qty", "allocated_cost", "unit_cost"]
+    if not holders:
+        return spark.createDataFrame([], schema).select(*columns)
+    stored = StructType([*schema.fields, StructField("run", StringType())])
+    current = F.lit(False)
+    for run in sorted(set(holders.values())):
+        current |= (F.col("run") == run) & F.col("week_no").isin([w for w, r in holders.items() if r == run])
+    return spark.read.schema(stored).parquet(f"{history}/data").filter(current).select(*columns)
 
 
 # ----------------------------------------------------------------------------- publish
@@ -205,8 +221,8 @@ SHEET_KEYS = ["parent_no", "parent_category"]
 
 
 def _current_version(spark: SparkSession, table: str) -> str | None:
-    markers = commits.read_markers(spark, f"{table}/_versions")
-    return markers[-1][1]["path"] if markers else None
+    last = commits.last_marker(spark, f"{table}/_versions")
+    return last["path"] if last else None
 
 
 def read_standing(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
@@ -245,5 +261,5 @@ def merge_by_key(spark: SparkSession, rows: DataFrame, table: str, keys: list[st
 def cost_sheet_merge(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Publish the cost sheet into the standing cost table by (parent_no, parent_category)."""
     table = table or output_path(spark, "standing_cost_sheet", folder)
-    sheet = CostingRun.load(spark, folder).cost_sheet
+    sheet = CostingRun.load(spark, folder).cost_sheet.checkpoint()  # read twice by the merge
     return merge_by_key(spark, sheet, table, SHEET_KEYS)

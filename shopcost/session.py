@@ -55,3 +55,13 @@ def shared_dir(spark: SparkSession) -> str:
     folder = warehouse.rstrip("/") + "/shopcost-checkpoints"
     sc.setCheckpointDir(folder)
     return (sc.getCheckpointDir() or folder).rstrip("/")
+
+
+def output_root(spark: SparkSession) -> str:
+    """Where job outputs live that later applications take up again.
+
+    The folder configured in ``spark.checkpoint.dir`` itself: Spark gives each application a
+    new folder below it for lineage cuts, which the next application doesn't know.
+    """
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    return (configured or shared_dir(spark)).rstrip("/")

@@ -56,19 +56,27 @@ def write_marker(spark: SparkSession, folder: str, name: str, payload: dict) ->
         raise IOError(f"could not commit marker {name} in {folder}")
 
 
+def _payload(spark: SparkSession, path: str) -> dict:
+    fs, hpath = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        return json.loads("".join(iter(reader.readLine, None)))
+    finally:
+        stream.close()
+
+
+def _committed(spark: SparkSession, folder: str) -> list[str]:
+    return [n for n in list_names(spark, folder) if not n.startswith(("_tmp.", "."))]
+
+
 def read_markers(spark: SparkSession, folder: str) -> list[tuple[str, dict]]:
     """(name, payload) of every committed marker of ``folder``, in name order."""
-    out = []
-    fs, _ = _fs(spark, folder)
-    jvm = spark.sparkContext._jvm
-    for name in list_names(spark, folder):
-        if name.startswith("_tmp.") or name.startswith("."):
-            continue
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}"))
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            text = "".join(iter(reader.readLine, None))
-        finally:
-            stream.close()
-        out.append((name, json.loads(text)))
-    return out
+    return [(n, _payload(spark, f"{folder.rstrip('/')}/{n}")) for n in _committed(spark, folder)]
+
+
+def last_marker(spark: SparkSession, folder: str) -> dict | None:
+    """The payload of the latest marker; the others aren't opened."""
+    names = _committed(spark, folder)
+    return _payload(spark, f"{folder.rstrip('/')}/{names[-1]}") if names else None

@@ -74,8 +74,36 @@ def _commits(store: str) -> str:
     return f"{store.rstrip('/')}/_commits"
 
 
+def log_state(logs: dict[str, DataFrame], tops: dict[str, int]) -> dict[str, dict]:
+    """What changed in each log since its ``tops`` (the highest log_id seen before).
+
+    Per process with rows: ``top``, a ``digest`` of all rows, the digest of the rows up to the
+    earlier top (``before``) and the ``weeks`` of the rows above it.
+    """
+    rows = None
+    for process, log in logs.items():
+        new = F.lit(True) if tops.get(process) is None else F.col("log_id") > tops[process]
+        part = log.select(F.lit(process).alias("process"), "log_id", new.alias("new"),
+                          week_no("start_ts").alias("week"),
+                          F.xxhash64("log_id", "start_ts").alias("row"))
+        rows = part if rows is None else rows.unionByName(part)
+    found = rows.groupBy("process").agg(
+        F.max("log_id").alias("top"), F.bit_xor("row").alias("digest"),
+        F.bit_xor(F.when(~F.col("new"), F.col("row"))).alias("before"),
+        F.collect_set(F.when(F.col("new"), F.col("week"))).alias("weeks"))
+    return {r["process"]: r.asDict() for r in found.collect()}
+
+
+def replaced(state: dict[str, dict], earlier: dict[str, dict]) -> bool:
+    """Whether a log no longer holds the rows that ``earlier`` saw, so it isn't an extension."""
+    return any(state.get(p, {}).get("before") != e["digest"] for p, e in earlier.items())
+
+
 def committed(spark: SparkSession, store: str) -> list[dict]:
-    return [payload for _, payload in commits.read_markers(spark, _commits(store))]
+    """Payloads of the committed runs since the store was last loaded afresh."""
+    payloads = [payload for _, payload in commits.read_markers(spark, _commits(store))]
+    fresh = [k for k, p in enumerate(payloads) if p.get("fresh")]
+    return payloads[fresh[-1] if fresh else 0:]
 
 
 def watermarks(spark: SparkSession, store: str) -> dict[str, int]:
@@ -98,13 +126,23 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return df.filter(F.col("run").isin(runs)).select(*STORE_COLUMNS)
 
 
-def load_increment(spark: SparkSession, logs: dict[str, DataFrame], store: str) -> dict:
+def load_logs(spark: SparkSession, logs: dict[str, DataFrame], store: str) -> dict:
+    """Load whole logs incrementally, or afresh when one was replaced rather than extended."""
+    earlier = (committed(spark, store) or [{}])[-1].get("logs", {})
+    state = log_state(logs, {p: e["top"] for p, e in earlier.items()})
+    seen = {p: {"top": s["top"], "digest": s["digest"]} for p, s in state.items()}
+    return load_increment(spark, logs, store, {"logs": seen, "fresh": replaced(state, earlier)})
+
+
+def load_increment(spark: SparkSession, logs: dict[str, DataFrame], store: str,
+                   notes: dict | None = None) -> dict:
     """Append the rows above each log's watermark as one run, then commit the run.
 
     The filter ``log_id > watermark`` reaches the Parquet reader or the database query,
     so a run reads only the new rows. Returns the commit payload.
     """
-    marks = watermarks(spark, store)
+    notes = notes or {}
+    marks = {} if notes.get("fresh") else watermarks(spark, store)
     run = commits.new_run_id()
     frames = []
     for process, log in logs.items():
@@ -120,6 +158,6 @@ def load_increment(spark: SparkSession, logs: dict[str, DataFrame], store: str)
                .filter(F.col("run") == run).groupBy("process")
                .agg(F.max("log_id").alias("top")).collect())
     tops = {r["process"]: r["top"] for r in written}
-    payload = {"run": run, "max_log_id": {p: tops.get(p, marks.get(p)) for p in logs}}
+    payload = {"run": run, "max_log_id": {p: tops.get(p, marks.get(p)) for p in logs}} | notes
     commits.write_marker(spark, _commits(store), f"{run}.json", payload)
     return payload

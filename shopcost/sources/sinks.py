@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shopcost.session import shared_dir
+from shopcost.session import output_root
 
 CSV_OPTIONS = {
     "header": "true",
@@ -19,17 +19,24 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
+    # A null is written as text that no column holds, so empty text stays empty
+    "nullValue": "\\N",
+    "multiLine": "true",
+    "escape": '"',
 }
 
+#: A file with line breaks in its values is read by one task, so files stay small.
+ROWS_PER_FILE = 1_000_000
+
 
 def output_path(spark: SparkSession, name: str, source: str) -> str:
-    """Default location of a job's output below the shared folder of the cluster.
+    """Default location of a job's output below the configured shared folder of the cluster.
 
     The location names the source folder by a short digest, so jobs over two plants or two
     snapshots never share an output, a history or a watermark.
     """
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/shopcost/{name}/{digest}"
+    return f"{output_root(spark)}/shopcost/{name}/{digest}"
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "csv",
@@ -37,7 +44,7 @@ def write_report(df: DataFrame, path: str, fmt: str = "csv",
     """Write ``df`` to ``path``, replacing the previous report."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.options(**CSV_OPTIONS)
+        writer = writer.options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -82,9 +82,13 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read ``{folder}/{name}.{fmt}`` with its declared schema."""
-    path = f"{folder.rstrip('/')}/{name}.{fmt}"
-    return conform(spark.read.format(fmt).schema(SCHEMAS[name]).load(path), name)
+    """Read ``{folder}/{name}.{fmt}`` with its declared schema; CSV files have a header line."""
+    reader = spark.read.format(fmt)
+    if fmt == "csv":  # columns are found by their names in the header, all as text at first
+        reader = reader.option("header", "true")
+    else:
+        reader = reader.schema(SCHEMAS[name])
+    return conform(reader.load(f"{folder.rstrip('/')}/{name}.{fmt}"), name)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

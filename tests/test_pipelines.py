@@ -68,6 +68,55 @@ def test_weekly_run_resumes_and_replaces_weeks(spark, data_root, scratch):
         assert not df.duplicated(key).any()
 
 
+def shifted(folder: str, table: str, change) -> None:
+    """Rewrite one table of a copied plant."""
+    path = Path(folder) / f"{table}.parquet"
+    frame = pd.read_parquet(path, dtype_backend="pyarrow")
+    change(frame).to_parquet(path, index=False)
+
+
+def test_weekly_history_follows_late_rows_and_replaced_logs(spark, data_root, scratch):
+    folder, history = copy_tables(data_root, scratch), f"{scratch}/history"
+    key = ["week_no", "process", "part_no", "parent_no"]
+
+    def current(name):
+        frame = pipelines.weekly_cost_run(spark, folder, name).toPandas()
+        return frame.sort_values(key, ignore_index=True)
+
+    before = current(history)
+
+    def late(frame):
+        done = frame[(frame["done_qty"] > 0) & (frame["start_ts"] > pd.Timestamp("2025-05-01"))]
+        row = done[done["part_no"].notna() & done["end_ts"].notna()].iloc[[0]]
+        return pd.concat([frame, row.assign(log_id=frame["log_id"].max() + 1, done_qty=977)])
+
+    shifted(folder, "bending_jobs", late)
+    after = current(history)
+    pd.testing.assert_frame_equal(after, current(f"{scratch}/afresh"))
+    assert not after.equals(before)
+
+    # The log of another period: its weeks replace the earlier ones
+    shifted(folder, "bending_jobs", lambda f: f[f["start_ts"] < pd.Timestamp("2025-03-01")])
+    pd.testing.assert_frame_equal(current(history), current(f"{scratch}/afresh2"))
+
+
+def test_report_text_survives_the_round_trip(spark, scratch):
+    from shopcost.sources.sinks import read_report, write_report
+
+    texts = ["", None, 'a "quoted" word', "two\nlines", "x,y", " padded ", "back\\slash"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "k long, text string")
+    write_report(frame, f"{scratch}/report")
+    assert {r.k: r.text for r in read_report(spark, f"{scratch}/report", frame.schema).collect()} == dict(enumerate(texts))
+
+
+def test_clean_logs_have_no_faults(spark, data_root, scratch):
+    folder = copy_tables(data_root, scratch)
+    for table in joblogs.LOG_TABLE.values():
+        shifted(folder, table, lambda f: f.iloc[:0])
+    assert pipelines.validate_job_logs(spark, folder, f"{scratch}/checked").columns == ["process", "log_id", "reason"]
+    assert pipelines.validate_job_logs(spark, folder, f"{scratch}/again").isEmpty()
+
+
 def test_merge_replaces_keys_and_keeps_others(spark, data_root, scratch):
     folder = str(data_root / "sf0.001")
     table = f"{scratch}/standing"
