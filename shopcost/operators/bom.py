@@ -32,7 +32,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def explode_bom(edges: DataFrame, max_levels: int | None = None) -> DataFrame:
+def explode_bom(edges: DataFrame) -> DataFrame:
     """(top_no, item_no, depth, total_qty) over all paths that visit no item twice.
 
     A top product is a source of some edge that is no edge's part. total_qty sums the
@@ -47,13 +47,10 @@ def explode_bom(edges: DataFrame, max_levels: int | None = None) -> DataFrame:
                         F.lit(1).alias("depth"), F.col("qty").alias("path_qty"),
                         F.array("src", "dst").alias("path")))
     levels: list[DataFrame] = []
-    level = 1
     frontier = _cut(frontier)
     while True:
         levels.append(frontier.groupBy("top_no", "item_no")
                       .agg(F.min("depth").alias("depth"), F.sum("path_qty").alias("total_qty")))
-        if max_levels is not None and level >= max_levels:
-            break
         step = (frontier.join(edges, frontier["item_no"] == edges["src"])
                 .filter(~F.array_contains("path", F.col("dst")))
                 .select("top_no", F.col("dst").alias("item_no"),
@@ -63,7 +60,6 @@ def explode_bom(edges: DataFrame, max_levels: int | None = None) -> DataFrame:
         frontier = _cut(step)
         if frontier.isEmpty():
             break
-        level += 1
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
@@ -119,3 +115,40 @@ def find_cycles(edges: DataFrame) -> DataFrame:
     return (closure.filter(F.col("start") == F.col("node"))
             .groupBy("start").agg(F.min("dist").cast("int").alias("cycle_len"))
             .withColumnRenamed("start", "item_no"))
+
+
+def roll_up(own: DataFrame, built_in: DataFrame) -> DataFrame:
+    """(parent_no, own_cost, sub_cost, total_cost) of every product in either table.
+
+    ``own`` lists costs (parent_no, cost) that are added up per product; ``built_in`` holds
+    routing rows of products that go into others. Each step costs the products whose parts are
+    all costed, so there are as many steps as levels. Products on a loop, and those that contain
+    one, are never reached and keep null costs.
+    """
+    edges = _cut(bom_edges(built_in))
+    products = own.select("parent_no", "cost").unionByName(
+        built_in.select("parent_no", F.lit(0.0).alias("cost"))).unionByName(
+        built_in.select(F.col("part_no").alias("parent_no"), F.lit(0.0).alias("cost")))
+    open_ = _cut(products.where("parent_no is not null").groupBy("parent_no").agg(
+        F.coalesce(F.sum("cost"), F.lit(0.0)).alias("own_cost"))
+        .join(edges.groupBy(F.col("src").alias("parent_no")).agg(F.count("*").alias("waiting")),
+              "parent_no", "left")
+        .withColumns({"waiting": F.coalesce("waiting", F.lit(0)), "sub_cost": F.lit(0.0)}))
+    done = []
+    while True:
+        ready = _cut(open_.where("waiting = 0").select(
+            "parent_no", "own_cost", "sub_cost", (F.col("own_cost") + F.col("sub_cost")).alias("total_cost")))
+        if ready.isEmpty():
+            break
+        done.append(ready)
+        added = ready.join(edges, ready["parent_no"] == edges["dst"]).groupBy(
+            F.col("src").alias("parent_no")).agg(
+            F.count("*").alias("costed"), F.sum(F.col("qty") * F.col("total_cost")).alias("added"))
+        open_ = _cut(open_.where("waiting > 0").join(added, "parent_no", "left").select(
+            "parent_no", "own_cost", (F.col("waiting") - F.coalesce("costed", F.lit(0))).alias("waiting"),
+            (F.col("sub_cost") + F.coalesce("added", F.lit(0.0))).alias("sub_cost")))
+    out = open_.select("parent_no", "own_cost", F.lit(None).cast("double").alias("sub_cost"),
+                       F.lit(None).cast("double").alias("total_cost"))
+    for level in done:
+        out = out.unionByName(level)
+    return out

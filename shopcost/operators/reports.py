@@ -173,23 +173,28 @@ def total_product_cost(material: DataFrame, extended: dict[str, DataFrame],
     return out.select("parent_no", "parent_category", *costs, total.alias("total_cost"))
 
 
-def attach_finishing(sheet: DataFrame, paint: DataFrame | None, assembly: DataFrame | None
-                     ) -> DataFrame:
-    """Add looked-up paint and assembly unit costs per product (null when not listed)."""
-    for table, col in ((paint, "paint_cost"), (assembly, "assembly_cost")):
-        if table is None:
-            sheet = sheet.withColumn(col, F.lit(None).cast("double"))
-        else:
-            per_parent = table.groupBy("parent_no").agg(F.sum(col).alias(col))
-            sheet = sheet.join(per_parent, "parent_no", "left")
-    return sheet
-
-
-def attach_outsourcing(sheet: DataFrame, outsourcing: DataFrame | None) -> DataFrame:
-    """Add the seven outsourced-process costs, from each product's first listed row."""
-    if outsourcing is None:
-        return sheet.withColumns({c: F.lit(None).cast("double") for c in OUTSOURCED})
-    first = (outsourcing.filter(F.col("parent_no").isNotNull()).groupBy("parent_no")
-             .agg(F.min_by(F.struct(*OUTSOURCED), F.col("row_no")).alias("o"))
-             .select("parent_no", *[F.col(f"o.{c}").alias(c) for c in OUTSOURCED]))
-    return sheet.join(first, "parent_no", "left")
+def _first_listed(lists: DataFrame, kind: str, columns: list[str]) -> DataFrame:
+    """The costs of each product in one list, all from the first row that names it."""
+    rows = lists.filter((F.col("kind") == kind) & F.col("parent_no").isNotNull())
+    return (rows.groupBy("parent_no").agg(F.min_by(F.struct(*columns), "row_no").alias("first"))
+            .select("parent_no", "first.*"))
+
+
+def outsourcing_list(lists: DataFrame) -> DataFrame:
+    """Costs of work done outside per product; the list starts with two heading rows."""
+    return _first_listed(lists.filter(F.col("row_no") > 1), "outsourcing", OUTSOURCED)
+
+
+def finishing_list(lists: DataFrame) -> DataFrame:
+    """Paint and assembly costs of the products in either list."""
+    return _first_listed(lists, "paint", ["paint_cost"]).join(
+        _first_listed(lists, "assembly", ["assembly_cost"]), "parent_no", "full")
+
+
+def attach_product_costs(sheet: DataFrame, lists: DataFrame | None) -> DataFrame:
+    """Add looked-up paint, assembly and outside costs per product (null when not listed)."""
+    if lists is None:
+        return sheet.withColumns({c: F.lit(None).cast("double")
+                                  for c in ["paint_cost", "assembly_cost", *OUTSOURCED]})
+    return (sheet.join(finishing_list(lists), "parent_no", "left")
+            .join(outsourcing_list(lists), "parent_no", "left"))

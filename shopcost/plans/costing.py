@@ -162,9 +162,8 @@ def cost_sheet(spark: SparkSession, folder: str, out: str | None = None) -> Data
 def full_cost_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """Cost sheet with nesting, welding, paint, assembly and outsourced costs.
 
-    Paint, assembly and outsourcing tables are optional inputs of the folder
-    (``paint_costs``, ``assembly_costs``, ``outsourcing_costs``); absent, their columns are
-    null.
+    The lists of looked-up costs (``product_costs``) are an optional input of the folder;
+    absent, their columns are null.
     """
     return _run(spark, folder).full_cost_sheet
 
@@ -196,11 +195,8 @@ def total_product_cost(spark: SparkSession, folder: str) -> DataFrame:
 def finishing_and_outsourcing_costs(spark: SparkSession, folder: str) -> DataFrame:
     """Paint, assembly and outsourced-process unit costs attached to each product."""
     run = _run(spark, folder)
-    i = run.inputs
     products = run.material_cost.select("parent_no", "parent_category")
-    out = rp.attach_outsourcing(rp.attach_finishing(products, i.paint_costs, i.assembly_costs),
-                                i.outsourcing_costs)
-    return out
+    return rp.attach_product_costs(products, run.inputs.product_costs)
 
 
 # --------------------------------------------------------------------------- audits

@@ -25,7 +25,8 @@ SAME_AS = {
     "cost_sheet_merge": "cost_sheet",
 }
 # Statements that stand alone rather than select from the shared row definitions.
-STANDALONE = {"job_store_rows", "job_fault_reasons", "bom_explosion", "bom_cycles"}
+STANDALONE = {"job_store_rows", "job_fault_reasons", "bom_explosion", "bom_cycles",
+              "key_matches"}
 
 
 def statements() -> list[str]:

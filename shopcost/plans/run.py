@@ -225,9 +225,15 @@ class CostingRun:
 
     @cached_property
     def full_cost_sheet(self) -> DataFrame:
-        """Cost sheet plus nesting and welding (direct and alias) and the looked-up costs."""
+        """Cost sheet plus nesting and welding (direct and alias) and the looked-up costs.
+
+        One row per product: one listed under several categories keeps its first category.
+        """
         i = self.inputs
         sheet = self.cost_sheet
+        sheet = sheet.groupBy("parent_no").agg(
+            F.min_by(F.struct(*sheet.columns[1:]), "parent_category").alias("first")).select(
+            "parent_no", "first.*")
         nesting = self.extended_all[NESTING]
         sheet = (sheet.join(rp.parent_rollup(nesting, "nesting_cost"), "parent_no", "left")
                  .join(rp.alias_rollup(nesting, i.parent_aliases, "nesting_alias_cost"),
@@ -237,8 +243,7 @@ class CostingRun:
                             "parent_no", "left")
                  .join(rp.alias_rollup(welding, i.parent_aliases, "welding_alias_cost",
                                        "unit_cost"), "parent_no", "left"))
-        sheet = rp.attach_finishing(sheet, i.paint_costs, i.assembly_costs)
-        sheet = rp.attach_outsourcing(sheet, i.outsourcing_costs)
+        sheet = rp.attach_product_costs(sheet, i.product_costs)
         return sheet.select(
             "parent_no", "parent_category", "material_cost", "nesting_cost",
             "nesting_alias_cost", "laser_cost", "laser_alias_cost", "laser_out", "bending_cost",

@@ -44,13 +44,15 @@ SCHEMAS: dict[str, StructType] = {
     "meter_usage": _schema(("row_no", L), ("week_no", I),
                            *[(f"consuming_{m}", D) for m in range(1, 8)]),
     "parent_aliases": _schema(("parent_no", S), ("alias_no", S)),
-    # Optional lookups: welder names and looked-up finishing and outsourcing costs.
     "workers": _schema(("worker_id", S), ("worker_name", S)),
-    "paint_costs": _schema(("parent_no", S), ("paint_cost", D)),
-    "assembly_costs": _schema(("parent_no", S), ("assembly_cost", D)),
-    "outsourcing_costs": _schema(("row_no", L), ("parent_no", S), ("laser_out", D),
-                                 ("bending_out", D), ("welding_out", D), ("paint_out", D),
-                                 ("other_out", D), ("blackening_out", D), ("punching_out", D)),
+    "wage_history": _schema(("week_start", TS), ("nesting_wage", D), ("laser_wage", D),
+                            ("bending_wage", D), ("welding_wage", D)),
+    "office_files": _schema(("file_no", L), ("file_name", S), ("content", S)),
+    # Looked-up unit costs from three lists; a folder may lack them.
+    "product_costs": _schema(("row_no", L), ("kind", S), ("parent_no", S), ("paint_cost", D),
+                             ("assembly_cost", D), ("laser_out", D), ("bending_out", D),
+                             ("welding_out", D), ("paint_out", D), ("other_out", D),
+                             ("blackening_out", D), ("punching_out", D)),
 }
 
 MATERIAL_COLUMNS = [f.name for f in SCHEMAS["material_bom"].fields]
@@ -114,13 +116,10 @@ class Inputs:
     wage_weeks: DataFrame
     meter_usage: DataFrame
     parent_aliases: DataFrame
-    workers: DataFrame | None = None
-    paint_costs: DataFrame | None = None
-    assembly_costs: DataFrame | None = None
-    outsourcing_costs: DataFrame | None = None
+    product_costs: DataFrame | None = None
 
 
-OPTIONAL = ["workers", "paint_costs", "assembly_costs", "outsourcing_costs"]
+OPTIONAL = ["product_costs"]
 REQUIRED = [f.name for f in fields(Inputs) if f.name not in OPTIONAL]
 
 

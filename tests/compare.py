@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = ["laser_jobs", "bending_jobs", "welding_jobs", "nest_lines", "routing_bom",
           "material_bom", "std_times", "hardware_prices", "sheet_prices", "wage_weeks",
-          "meter_usage", "parent_aliases"]
+          "meter_usage", "parent_aliases", "product_costs", "workers"]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

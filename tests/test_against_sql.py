@@ -10,10 +10,10 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duckdb_over
-from shopcost.plans import analysis, costing, duckdb_sql, pipelines
+from shopcost.plans import analysis, costing, duckdb_sql, pipelines, reviews
 from shopcost.streaming import jobs as streaming_jobs
 
-MODULES = (costing, pipelines, analysis, streaming_jobs)
+MODULES = (costing, pipelines, analysis, reviews, streaming_jobs)
 
 
 def job(name: str):
