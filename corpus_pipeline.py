@@ -17,8 +17,13 @@ from shopcost.session import shared_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the toxicity model, trained on the labelled ones, doesn't reject."""
+    """The documents that the toxicity model, trained on the labelled ones, doesn't reject.
+
+    Labels that cannot tell toxic from ordinary texts reject none.
+    """
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if not toxicity.informed(model):
+        return docs
     scored = toxicity.score(docs.withColumn("_row", F.struct("*")), model)
     return scored.where(F.col("toxicity") < queries.TOXIC).select("_row.*")
 

@@ -65,7 +65,7 @@ def _pairs(sample: DataFrame) -> DataFrame:
         F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
 
 
-def _ratios(sample: DataFrame) -> Model:
+def _ratios(sample: DataFrame) -> Model | None:
     least = max(3, int(LEAST * sample.count()))
     pairs = _pairs(sample).checkpoint()
     follows = pairs.groupBy("w").agg(*[F.count_if(F.col(f"n{c}") > 0).alias(f"t{c}") for c in (0, 1)])
@@ -79,8 +79,7 @@ def _ratios(sample: DataFrame) -> Model:
                      *[F.count_if(F.col(f"t{c}") > 0).alias(f"words{c}") for c in (0, 1)],
                      F.count("*").alias("all")).first()
     if not (sums["types0"] and sums["types1"]):  # one of the classes has no text of two words
-        none, flat = np.empty(0, np.uint64), np.empty(0, np.float32)
-        return Model(none, flat, none, flat, flat, 0.0, np.zeros(3))
+        return None
 
     words = words.where(F.greatest(F.col("t0") + F.col("t1"), F.col("m0") + F.col("m1"))
                         >= least).toPandas()
@@ -134,31 +133,51 @@ def _curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
+def _uninformed(ordinary: int, toxic: int) -> Model:
+    """Gives every text the share of toxic labels, with one more ordinary label than there are."""
+    none, flat = np.empty(0, np.uint64), np.empty(0, np.float32)
+    return Model(none, flat, none, flat, flat, 0.0,
+                 np.array([np.log(max(toxic, 1e-12) / (ordinary + 1)), 0.0, 0.0]))
+
+
+def informed(model: Model) -> bool:
+    """Whether the model had texts of both classes, so that it can tell texts apart."""
+    return bool(model.curve[1:].any())
+
+
+def _calibration(sample: DataFrame) -> DataFrame:
+    """The doc_ids of a fifth of each class, and at least one, for the logistic curve."""
+    ids = sample.select("doc_id", "toxic").distinct().withColumn(
+        "order", F.xxhash64(F.lit("fold"), "doc_id")).toPandas().sort_values(["order", "doc_id"])
+    held = ids.loc[ids.groupby("toxic").cumcount() % 5 == 0, "doc_id"].unique()
+    return sample.sparkSession.createDataFrame([(int(k),) for k in held], "doc_id long")
+
+
 def fit(docs: DataFrame, labels: DataFrame, most: int = MOST) -> Model:
     """Train on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic: 0 or 1).
 
-    Labels that are null or neither 0 nor 1 are ignored. Without texts of both classes every
-    score is the same.
+    Labels that are null or neither 0 nor 1 are ignored. Without texts of both classes for the
+    models and for the curve, every score is the share of toxic labels, and 0 without labels.
     """
     shared_dir(docs.sparkSession)
     labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("long").alias("toxic"))
-    share = labels.groupBy("toxic").count().toPandas().set_index("toxic")["count"]
+    share = labels.groupBy("toxic").count().toPandas().set_index("toxic")["count"].reindex([0, 1], fill_value=0)
     order = F.xxhash64(F.lit("sample"), "doc_id")
     chosen = [labels.where(F.col("toxic") == c).orderBy(order, "doc_id").limit(most) for c in (0, 1)]
     sample = docs.select("doc_id", "text").join(
-        F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").withColumn(
-        "fold", F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(5))).checkpoint()
-    model = _ratios(sample.where("fold != 0"))
+        F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").checkpoint()
+    held = F.broadcast(_calibration(sample))
+    model = _ratios(sample.join(held, "doc_id", "left_anti"))
+    if model is None:
+        return _uninformed(share[0], share[1])
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             both = np.array([measures(model, t) for t in batch["text"]]).reshape(-1, 2)
             yield pd.DataFrame({"toxic": batch["toxic"], "whole": both[:, 0], "most": both[:, 1]})
 
-    known = sample.where("fold = 0").mapInPandas(
+    known = sample.join(held, "doc_id", "left_semi").mapInPandas(
         measured, "toxic long, whole double, most double").toPandas()
-    if known["toxic"].nunique() < 2:
-        return model
     curve = _curve(known[["whole", "most"]].to_numpy(), known["toxic"].to_numpy())
     # The sample has other proportions of the classes than the labels
     drawn = known["toxic"].mean()

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shopcost.llm import domain_score, licenses, quotes, toxicity, vector_links, web_archive
 
 WORDS = [f"word{k}" for k in range(300)]
@@ -32,6 +33,23 @@ def test_toxicity_on_held_out_texts(spark):
     assert only.select("toxicity").distinct().count() == 1
 
 
+def test_few_or_one_sided_labels_keep_clean_documents(spark, scratch):
+    """The marked words stand in for insults; the texts are made up for the test."""
+    rng = random.Random(8)
+    docs = spark.createDataFrame([(k, sentence(rng, ["blargh", "zounds"] * 4 if k % 4 == 0 else []))
+                                  for k in range(400)], "doc_id long, text string")
+    toxic, clean = ([(k, int(k % 4 == 0)) for k in range(400) if (k % 4 == 0) == c] for c in (True, False))
+    for n, labels in enumerate([[], clean[:50], toxic[:50], clean[:1] + toxic[:1]]):
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{scratch}/{n}/labels.parquet")
+        assert corpus_pipeline.drop_toxic(spark, docs, f"{scratch}/{n}").count() == 400
+    for start in range(0, 60, 10):  # ten toxic labels, whichever they are
+        labels = spark.createDataFrame(clean[:90] + toxic[start:start + 10], "doc_id long, toxic int")
+        model = toxicity.fit(docs, labels)
+        assert toxicity.informed(model)
+    kept = toxicity.score(docs, model).where("toxicity < 0.3")
+    assert kept.where("doc_id % 4 > 0").count() > 290 and kept.where("doc_id % 4 = 0").count() < 10
+
+
 def test_texts_like_the_target_have_the_smaller_difference(spark):
     rng = random.Random(6)
     rows = [(k, sentence(rng, ["spline", "lathe"] * 20 if k % 3 == 0 else [])) for k in range(600)]
