@@ -6,8 +6,9 @@ both classes together, so an expression too rare to judge weighs the same in bot
 scored by the difference of its two log-likelihoods per word, over the whole text and at its most
 suspect word, which a logistic curve turns into a probability.
 
-Training uses at most ``MOST`` labelled texts of each class (a fifth of them for the curve), so
-the models have a bounded size and are broadcast. Every text is scored as a whole.
+Training uses at most ``MOST`` labelled texts of each class (a fifth of them for the curve) and
+keeps every word and pair of them, so the models grow with these texts only and are broadcast.
+Every text is scored as a whole.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ MOST = 6_000
 
 DISCOUNT = 0.75
 
-#: Pairs and words in fewer than this share of the sampled texts are left to the shared counts.
-LEAST = 0.005
+#: Texts of each class that speak for the lower order, so that chance finds in a few texts weigh little.
+EVIDENCE = 5.0
 
 
 class Model(NamedTuple):
@@ -43,7 +44,6 @@ class Model(NamedTuple):
     words: np.ndarray
     word_ratio: np.ndarray
     backoff: np.ndarray
-    unseen: float
     curve: np.ndarray
 
 
@@ -65,8 +65,20 @@ def _pairs(sample: DataFrame) -> DataFrame:
         F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
 
 
+def _ratio(count: list[np.ndarray], size: list[np.ndarray], lower: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratios from smoothed counts in ordinary and toxic texts.
+
+    Each ratio starts from that of the ``lower`` order and moves as far as the counts differ from
+    what it predicts, with ``EVIDENCE`` texts that agree with it added to each class.
+    """
+    odds = np.exp(lower) * size[1]
+    toxic = (count[0] + count[1]) * odds / (odds + size[0])
+    ordinary = count[0] + count[1] - toxic
+    return (lower + np.log((count[1] + EVIDENCE) / (toxic + EVIDENCE))
+            - np.log((count[0] + EVIDENCE) / (ordinary + EVIDENCE)))
+
+
 def _ratios(sample: DataFrame) -> Model | None:
-    least = max(3, int(LEAST * sample.count()))
     pairs = _pairs(sample).checkpoint()
     follows = pairs.groupBy("w").agg(*[F.count_if(F.col(f"n{c}") > 0).alias(f"t{c}") for c in (0, 1)])
     leads = pairs.groupBy("v").agg(
@@ -81,32 +93,36 @@ def _ratios(sample: DataFrame) -> Model | None:
     if not (sums["types0"] and sums["types1"]):  # one of the classes has no text of two words
         return None
 
-    words = words.where(F.greatest(F.col("t0") + F.col("t1"), F.col("m0") + F.col("m1"))
-                        >= least).toPandas()
+    words = words.toArrow().to_pandas()
     words["key"] = words["w"].to_numpy(np.int64).view(np.uint64)
     words = words.sort_values("key", ignore_index=True)
     shared = (words.t0 + words.t1 + 1) / (sums["types0"] + sums["types1"] + sums["all"])
     weight = [DISCOUNT * sums[f"words{c}"] / sums[f"types{c}"] for c in (0, 1)]
     word = [np.maximum(words[f"t{c}"] - DISCOUNT, 0) / sums[f"types{c}"] + weight[c] * shared
             for c in (0, 1)]
-    # A word that starts no pair of a class leaves everything to the lower order
-    back = [np.where(words[f"m{c}"] > 0, DISCOUNT * words[f"k{c}"] / words[f"m{c}"].clip(1), 1.0)
+    count = [word[c].to_numpy() * sums[f"types{c}"] for c in (0, 1)]
+    ratio = _ratio(count, [sums["types0"], sums["types1"]], np.zeros(len(words)))
+    # The weight of the lower order after each word; a word seen in few texts has that of both
+    left = (words.k0 + words.k1 + 1) / (words.m0 + words.m1 + 1)
+    back = [(DISCOUNT * (words[f"k{c}"] + EVIDENCE * left) / (words[f"m{c}"] + EVIDENCE)).to_numpy()
             for c in (0, 1)]
-
-    pairs = pairs.where(F.col("n0") + F.col("n1") >= least).toPandas()
-    v, w = (pairs[x].to_numpy(np.int64).view(np.uint64) for x in "vw")
-    known = np.isin(v, words["key"]) & np.isin(w, words["key"])
-    pairs, v, w = pairs[known], v[known], w[known]
-    at_v, at_w = (np.searchsorted(words["key"], x) for x in (v, w))
-    pair = [np.maximum(pairs[f"n{c}"] - DISCOUNT, 0) / words[f"m{c}"].to_numpy()[at_v].clip(1)
-            + back[c][at_v] * word[c].to_numpy()[at_w] for c in (0, 1)]
-    keys = joined(np.stack([v, w], axis=1).ravel(), 2)[::2]
+    backoff = np.log(back[1] / back[0])
+
+    keys, pair = [], []
+    counted = pairs.select("v", "w", *[F.col(f"n{c}").cast("int") for c in (0, 1)]).toArrow()
+    for batch in counted.to_batches(max_chunksize=100_000):  # few temporary arrays at a time
+        part = batch.to_pandas()
+        v, w = (part[x].to_numpy(np.int64).view(np.uint64) for x in "vw")
+        at_v, at_w = (np.searchsorted(words["key"], x) for x in (v, w))
+        starts = [words[f"m{c}"].to_numpy()[at_v] for c in (0, 1)]
+        count = [np.maximum(part[f"n{c}"].to_numpy() - DISCOUNT, 0)
+                 + DISCOUNT * words[f"k{c}"].to_numpy()[at_v] * word[c].to_numpy()[at_w] for c in (0, 1)]
+        keys.append(joined(np.stack([v, w], axis=1).ravel(), 2)[::2])
+        pair.append(_ratio(count, starts, ratio[at_w] + backoff[at_v]).astype(np.float32))
+    keys, pair = np.concatenate(keys), np.concatenate(pair)
     order = np.argsort(keys)
-    single = np.float32
-    return Model(keys[order], np.log(pair[1] / pair[0]).to_numpy(single)[order],
-                 words["key"].to_numpy(), np.log(word[1] / word[0]).to_numpy(single),
-                 np.log(back[1] / back[0]).astype(single), float(np.log(weight[1] / weight[0])),
-                 np.zeros(3))
+    return Model(keys[order], pair[order], words["key"].to_numpy(), ratio.astype(np.float32),
+                 backoff.astype(np.float32), np.zeros(3))
 
 
 def measures(model: Model, text: str | None) -> tuple[float, float]:
@@ -114,7 +130,7 @@ def measures(model: Model, text: str | None) -> tuple[float, float]:
     words = word_hashes(text)
     if not len(words):
         return 0.0, 0.0
-    ratio = lookup(model.words, model.word_ratio, words, model.unseen)
+    ratio = lookup(model.words, model.word_ratio, words, 0.0)
     if len(words) > 1:
         known = lookup(model.pairs, model.pair_ratio, joined(words, 2), np.nan)
         backed = ratio[1:] + lookup(model.words, model.backoff, words[:-1], 0.0)
@@ -136,7 +152,7 @@ def _curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def _uninformed(ordinary: int, toxic: int) -> Model:
     """Gives every text the share of toxic labels, with one more ordinary label than there are."""
     none, flat = np.empty(0, np.uint64), np.empty(0, np.float32)
-    return Model(none, flat, none, flat, flat, 0.0,
+    return Model(none, flat, none, flat, flat,
                  np.array([np.log(max(toxic, 1e-12) / (ordinary + 1)), 0.0, 0.0]))
 
 

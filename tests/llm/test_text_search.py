@@ -33,6 +33,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert only.select("toxicity").distinct().count() == 1
 
 
+def test_many_rare_toxic_words(spark):
+    """Each made-up insult stands in about 13 of 4000 labelled texts, which are made up too."""
+    rng = random.Random(9)
+    rows = [(k, sentence(rng, [f"insult{rng.randrange(150)}"] if k % 2 else [], 20)) for k in range(4400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit(docs, docs.where("doc_id < 4000").selectExpr("doc_id", "doc_id % 2 as toxic"))
+    found = toxicity.score(docs.where("doc_id >= 4000"), model).collect()
+    assert np.mean([(r.toxicity >= 0.5) == bool(r.doc_id % 2) for r in found]) > 0.95
+
+
 def test_few_or_one_sided_labels_keep_clean_documents(spark, scratch):
     """The marked words stand in for insults; the texts are made up for the test."""
     rng = random.Random(8)
