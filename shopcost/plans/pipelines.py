@@ -26,8 +26,8 @@ from shopcost.sources.tables import load_inputs, read_table
 def ingest_job_logs(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Load the three job logs into the store partitioned by process and week, incrementally.
 
-    Each run loads only the log_ids above the last committed one of each log and commits
-    them as one run; rerunning after a stop neither loses nor repeats rows.
+    Each run loads only the log_ids above the last committed one of each log, or all rows when
+    earlier ones changed, and commits them as one run; rerunning after a stop neither loses nor repeats rows.
     """
     store = store or output_path(spark, "job_store", folder)
     joblogs.load_logs(spark, joblogs.read_logs(spark, folder), store)
@@ -173,21 +173,19 @@ def weekly_cost_run(spark: SparkSession, folder: str, history: str | None = None
                     weeks: list[int] | None = None) -> DataFrame:
     """Upsert per-week unit labour costs into the cost history.
 
-    Each run costs the weeks that have job rows not seen before, however late they came, and
+    Each run costs the weeks whose job rows were added, changed or removed since the last one, and
     those named in ``weeks`` (after a change of wages, say), and reads only the jobs of these
     weeks. Its rows go to a folder of their own, and one marker then says which run holds each
     week. So a run that stops early changes nothing, and a week without rows left disappears.
-    When a log was replaced rather than extended, all weeks are costed anew.
     """
     history = history or output_path(spark, "cost_history", folder)
     last = commits.last_marker(spark, f"{history}/_commits") or {"weeks": {}, "logs": {}}
     inputs = load_inputs(spark, folder)
     logs = {LASER: inputs.laser_jobs, BENDING: inputs.bending_jobs, WELDING: inputs.welding_jobs}
-    state = joblogs.log_state(logs, {p: e["top"] for p, e in last["logs"].items()})
-    if joblogs.replaced(state, last["logs"]):
+    if any("weeks" not in e for e in last["logs"].values()):  # a history without digests by week
         last = {"weeks": {}, "logs": {}}
-        state = joblogs.log_state(logs, {})
-    touched = sorted({w for s in state.values() for w in s["weeks"]} | set(weeks or []))
+    state = joblogs.log_state(logs, {})
+    touched = sorted(joblogs.changed_weeks(state, last["logs"]) | set(weeks or []))
 
     schema = CostingRun(spark, inputs).weekly_cost_rows.schema if not touched else None
     holders = {int(w): run for w, run in last["weeks"].items()}
@@ -204,7 +202,7 @@ def weekly_cost_run(spark: SparkSession, folder: str, history: str | None = None
                    if n.startswith("week_no=") and "__HIVE_DEFAULT" not in n}
         holders = {w: r for w, r in holders.items() if w not in touched} | {w: run for w in written}
         commits.write_marker(spark, f"{history}/_commits", f"{run}.json", {
-            "weeks": holders, "logs": {p: {"top": s["top"], "digest": s["digest"]} for p, s in state.items()}})
+            "weeks": holders, "logs": {p: {"weeks": s["weeks"]} for p, s in state.items()}})
     columns = ["week_no", "process", "part_no", "parent_no", "qty", "allocated_cost", "unit_cost"]
     if not holders:
         return spark.createDataFrame([], schema).select(*columns)

@@ -75,23 +75,43 @@ def _commits(store: str) -> str:
 
 
 def log_state(logs: dict[str, DataFrame], tops: dict[str, int]) -> dict[str, dict]:
-    """What changed in each log since its ``tops`` (the highest log_id seen before).
+    """What each log holds, to tell what changed since its ``tops`` (the highest log_id seen before).
 
-    Per process with rows: ``top``, a ``digest`` of all rows, the digest of the rows up to the
-    earlier top (``before``) and the ``weeks`` of the rows above it.
+    Per process with rows: ``top``, a ``digest`` of all values of all rows, the digest of the rows
+    up to the earlier top (``before``) and one digest per week (``weeks``). Digests are sums of
+    row hashes, so repeated rows count too.
     """
     rows = None
     for process, log in logs.items():
-        new = F.lit(True) if tops.get(process) is None else F.col("log_id") > tops[process]
-        part = log.select(F.lit(process).alias("process"), "log_id", new.alias("new"),
+        top = tops.get(process)
+        old = F.lit(False) if top is None else F.coalesce(F.col("log_id") <= top, F.lit(True))
+        # Hashes skip nulls, so each value is hashed with the number of its column
+        part = log.select(F.lit(process).alias("process"), "log_id", old.alias("old"),
                           week_no("start_ts").alias("week"),
-                          F.xxhash64("log_id", "start_ts").alias("row"))
+                          F.xxhash64(*[F.struct(F.lit(k), c) for k, c in enumerate(log.columns)])
+                          .cast("decimal(38,0)").alias("row"))
         rows = part if rows is None else rows.unionByName(part)
-    found = rows.groupBy("process").agg(
-        F.max("log_id").alias("top"), F.bit_xor("row").alias("digest"),
-        F.bit_xor(F.when(~F.col("new"), F.col("row"))).alias("before"),
-        F.collect_set(F.when(F.col("new"), F.col("week"))).alias("weeks"))
-    return {r["process"]: r.asDict() for r in found.collect()}
+    found = rows.groupBy("process", "week").agg(
+        F.max("log_id").alias("top"), F.sum("row").alias("digest"),
+        F.sum(F.when(F.col("old"), F.col("row"))).alias("before"))
+    state: dict[str, dict] = {}
+    for r in found.collect():
+        s = state.setdefault(r["process"], {"top": None, "digest": 0, "before": 0, "weeks": {}})
+        s["top"] = max((t for t in (s["top"], r["top"]) if t is not None), default=None)
+        s["digest"] += int(r["digest"])
+        s["before"] += int(r["before"] or 0)
+        if r["week"] is not None:
+            s["weeks"][str(r["week"])] = int(r["digest"])
+    return state
+
+
+def changed_weeks(state: dict[str, dict], earlier: dict[str, dict]) -> set[int]:
+    """The weeks whose rows were added, changed or removed in any log since ``earlier``."""
+    weeks = set()
+    for process in state.keys() | earlier.keys():
+        now, then = (s.get(process, {}).get("weeks", {}) for s in (state, earlier))
+        weeks |= {int(w) for w in now.keys() | then.keys() if now.get(w) != then.get(w)}
+    return weeks
 
 
 def replaced(state: dict[str, dict], earlier: dict[str, dict]) -> bool:

@@ -100,6 +100,27 @@ def test_weekly_history_follows_late_rows_and_replaced_logs(spark, data_root, sc
     pd.testing.assert_frame_equal(current(history), current(f"{scratch}/afresh2"))
 
 
+def test_completed_and_corrected_jobs_replace_their_earlier_values(spark, data_root, scratch):
+    folder = copy_tables(data_root, scratch)
+    full = pd.read_parquet(f"{folder}/bending_jobs.parquet", dtype_backend="pyarrow")
+    fit = full[(full["done_qty"] > 0) & full["part_no"].notna() & full["end_ts"].notna()
+               & (full["start_ts"] > pd.Timestamp("2025-05-01"))]
+    running = full["log_id"].isin(fit["log_id"].iloc[:20])
+    shifted(folder, "bending_jobs", lambda f: f.assign(end_ts=f["end_ts"].mask(running)))
+
+    def results(name):
+        costs = pipelines.weekly_cost_run(spark, folder, f"{scratch}/{name}-history").toPandas()
+        jobs = pipelines.ingest_job_logs(spark, folder, f"{scratch}/{name}-store").toPandas()
+        return [costs.sort_values(["week_no", "process", "part_no", "parent_no"], ignore_index=True),
+                jobs.sort_values(["process", "log_id"], ignore_index=True)]
+
+    before = results("kept")
+    shifted(folder, "bending_jobs", lambda f: full)
+    for old, new, afresh in zip(before, results("kept"), results("afresh"), strict=True):
+        pd.testing.assert_frame_equal(new, afresh)
+        assert not new.equals(old)
+
+
 def test_report_text_survives_the_round_trip(spark, scratch):
     from shopcost.sources.sinks import read_report, write_report
 
