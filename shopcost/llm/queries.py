@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopcost.llm import domain_score as domain
 from shopcost.llm import exact_copies as copies
-from shopcost.llm import licenses, mixing, packing, web_archive
+from shopcost.llm import language, licenses, mixing, packing, phrases, token_links, web_archive
 from shopcost.llm import near_copies as near
 from shopcost.llm import toxicity as toxic
 from shopcost.llm import vector_links as vectors
@@ -24,9 +24,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def vocabulary() -> dict[bytes, int]:
     """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return packing.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return packing.read_vocabulary(tokenizer_file("byte_bpe_50k.json"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,3 +108,28 @@ def domain_score(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     good = _table(spark, folder, "labels").where("quality = 1")
     return domain.score(docs, domain.fit(docs, good))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and how usual their links are."""
+    stored = f"{shared_dir(spark)}/aligned-{uuid.uuid4().hex}"
+    aligned = token_links.aligned_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                         tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    aligned.withColumn("groups", digest).withColumnRenamed("groups", "groups_sha256").write.option(
+        "compression", "zstd").parquet(stored)
+    return token_links.with_link_counts(spark.read.parquet(stored))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learnt from three quarters of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    found = language.identify(docs.drop("lang"), language.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"),
+                        F.col("confidence").alias("score"), "rejected")
