@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -110,9 +111,11 @@ def find_notices(docs: DataFrame, notices: dict[str, str] = NOTICES) -> DataFram
             rows = []
             for text in batch["text"]:
                 words, n = in_words(text)
-                rows.append((n, [Match(p.text, p.label, words.count(b" ", 0, start) - 1, start - 1,
-                                       end - 1, edits)._asdict()
-                                 for p in patterns for start, end, edits in p.matches(words)]))
+                found = [(p, *span) for p in patterns for span in p.matches(words)]
+                spaces = np.flatnonzero(np.frombuffer(words if found else b"", np.uint8) == 32)
+                first = np.searchsorted(spaces, [start for _, start, _, _ in found]) - 1
+                rows.append((n, [Match(p.text, p.label, int(word), start - 1, end - 1, edits)._asdict()
+                                 for word, (p, start, end, edits) in zip(first, found, strict=True)]))
             out = pd.DataFrame(rows, columns=["n_words", "found"])
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
             yield out

@@ -31,6 +31,9 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 
 _DOUBLE_SPACE = re.compile(r"\s\s")
 
+#: White space too long for the pattern, which tries each way to end it. All but its last character is one chunk.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 def read_vocabulary(path: str) -> dict[bytes, int]:
     """Token bytes and ids of a byte-level BPE tokenizer file whose ids follow merge order.
@@ -69,7 +72,13 @@ class Encoder:
         self.chunks = Chunks()
 
     def encode_whole(self, text: str) -> bytes:
-        ids = array("I", self.bpe.encode_ordinary(text))
+        ids, start = array("I"), 0
+        for space in _LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            ids.extend(self.bpe.encode_ordinary(text[start:space.start()]))
+            ids.extend(self.bpe._encode_single_piece(text[space.start():end]))
+            start = end
+        ids.extend(self.bpe.encode_ordinary(text[start:] if start else text))
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()

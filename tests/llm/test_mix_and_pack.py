@@ -16,6 +16,13 @@ def tokenizer_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000 + "a", "b" + " \n" * 200_000, "a" + "\n" * 20_000 + " b " + " " * 30_000])
+def test_long_white_space_gets_the_same_ids(tokenizer_file, text):
+    ids = packing.Encoder(packing.read_vocabulary(tokenizer_file))(text)
+    expected = Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(ids, "<u4").tolist() == expected
+
+
 def test_pieces_hold_every_id_once(spark, tokenizer_file):
     rng = random.Random(3)
     odd = [None, "", " ", "  two  spaces \n\n and\tmore ", "don't <|endoftext|> stop", "é 漢字 🙂", "x " * 5000]

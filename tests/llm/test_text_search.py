@@ -152,3 +152,10 @@ def test_replies_find_what_they_quote(spark, monkeypatch):
     assert found[5].conversation_id == 1 and found[5].depth == 2 and found[5].body == "See you."
     assert found[20].body == "Not yet.\nSorry." and isinstance(found[8].body, str)
     assert pd.Series([r.depth for r in found.values()]).max() == 2
+
+
+def test_a_long_text_full_of_notices(spark):
+    text = "this is under the MIT license, " * 330_000
+    found = licenses.find_notices(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    places = found.selectExpr("n_words", "size(found) as n", "found[329999].first_word as last").first()
+    assert tuple(places) == (6 * 330_000, 330_000, 6 * 329_999 + 2)
