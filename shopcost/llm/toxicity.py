@@ -7,7 +7,8 @@ scored by the difference of its two log-likelihoods per word, over the whole tex
 suspect word, which a logistic curve turns into a probability.
 
 Training uses at most ``MOST`` labelled texts of each class (a fifth of them for the curve) and
-keeps every word and pair of them, so the models grow with these texts only and are broadcast.
+keeps every word and pair of them, so the models grow with these texts only. Spark works out the
+ratios; the driver gets just a hash and a ratio for each word and pair, and passes them on once.
 Every text is scored as a whole.
 """
 
@@ -18,7 +19,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopcost.llm.words import joined, lookup, word_hashes
@@ -33,7 +35,7 @@ DISCOUNT = 0.75
 EVIDENCE = 5.0
 
 
-class Model(NamedTuple):
+class Ratios(NamedTuple):
     """Log-likelihood ratios (toxic to ordinary), as tables sorted by hash.
 
     A pair in ``pairs`` has its ratio in ``pair_ratio``; any other pair has the ratio of its
@@ -44,6 +46,11 @@ class Model(NamedTuple):
     words: np.ndarray
     word_ratio: np.ndarray
     backoff: np.ndarray
+
+
+class Model(NamedTuple):
+    """The ratios, as all executors get them, and the curve that makes them a probability."""
+    ratios: Broadcast | None
     curve: np.ndarray
 
 
@@ -55,77 +62,74 @@ def _pairs(sample: DataFrame) -> DataFrame:
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
-                words = word_hashes(text).view(np.int64)
+                words = word_hashes(text)
                 pairs = np.unique(np.stack([words[:-1], words[1:]], axis=1), axis=0)
-                yield pd.DataFrame({"v": pairs[:, 0], "w": pairs[:, 1], "n0": 1 - toxic,
-                                    "n1": toxic})
+                yield pd.DataFrame({"key": joined(pairs.ravel(), 2)[::2].view(np.int64),
+                                    "v": pairs[:, 0].view(np.int64), "w": pairs[:, 1].view(np.int64),
+                                    "n0": 1 - toxic, "n1": toxic})
 
     return sample.select("text", "toxic").mapInPandas(
-        listed, "v long, w long, n0 long, n1 long").groupBy("v", "w").agg(
+        listed, "key long, v long, w long, n0 long, n1 long").groupBy("key", "v", "w").agg(
         F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
 
 
-def _ratio(count: list[np.ndarray], size: list[np.ndarray], lower: np.ndarray) -> np.ndarray:
+def _ratio(count: list[Column], size: list[Column], lower: Column) -> Column:
     """Log-likelihood ratios from smoothed counts in ordinary and toxic texts.
 
     Each ratio starts from that of the ``lower`` order and moves as far as the counts differ from
     what it predicts, with ``EVIDENCE`` texts that agree with it added to each class.
     """
-    odds = np.exp(lower) * size[1]
+    odds = F.exp(lower) * size[1]
     toxic = (count[0] + count[1]) * odds / (odds + size[0])
     ordinary = count[0] + count[1] - toxic
-    return (lower + np.log((count[1] + EVIDENCE) / (toxic + EVIDENCE))
-            - np.log((count[0] + EVIDENCE) / (ordinary + EVIDENCE)))
+    return (lower + F.log((count[1] + EVIDENCE) / (toxic + EVIDENCE))
+            - F.log((count[0] + EVIDENCE) / (ordinary + EVIDENCE)))
+
+
+def _sorted(rows: DataFrame) -> list[np.ndarray]:
+    """The first column as unsigned hashes in order, and the others beside it."""
+    table = rows.toArrow()
+    keys = table.column(0).to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return [keys[order], *[c.to_numpy()[order] for c in table.columns[1:]]]
 
 
-def _ratios(sample: DataFrame) -> Model | None:
+def _ratios(sample: DataFrame) -> Ratios | None:
     pairs = _pairs(sample).checkpoint()
     follows = pairs.groupBy("w").agg(*[F.count_if(F.col(f"n{c}") > 0).alias(f"t{c}") for c in (0, 1)])
     leads = pairs.groupBy("v").agg(
         *[F.sum(f"n{c}").alias(f"m{c}") for c in (0, 1)],
         *[F.count_if(F.col(f"n{c}") > 0).alias(f"k{c}") for c in (0, 1)])
     words = follows.join(leads, follows["w"] == leads["v"], "full").select(
-        F.coalesce("w", "v").alias("w"), *[F.coalesce(c, F.lit(0)).alias(c) for c in
-                                           ("t0", "t1", "m0", "m1", "k0", "k1")]).checkpoint()
+        F.coalesce("w", "v").alias("word"), *[F.coalesce(c, F.lit(0)).alias(c) for c in
+                                              ("t0", "t1", "m0", "m1", "k0", "k1")]).checkpoint()
     sums = words.agg(*[F.sum(f"t{c}").alias(f"types{c}") for c in (0, 1)],
                      *[F.count_if(F.col(f"t{c}") > 0).alias(f"words{c}") for c in (0, 1)],
                      F.count("*").alias("all")).first()
     if not (sums["types0"] and sums["types1"]):  # one of the classes has no text of two words
         return None
 
-    words = words.toArrow().to_pandas()
-    words["key"] = words["w"].to_numpy(np.int64).view(np.uint64)
-    words = words.sort_values("key", ignore_index=True)
-    shared = (words.t0 + words.t1 + 1) / (sums["types0"] + sums["types1"] + sums["all"])
-    weight = [DISCOUNT * sums[f"words{c}"] / sums[f"types{c}"] for c in (0, 1)]
-    word = [np.maximum(words[f"t{c}"] - DISCOUNT, 0) / sums[f"types{c}"] + weight[c] * shared
-            for c in (0, 1)]
-    count = [word[c].to_numpy() * sums[f"types{c}"] for c in (0, 1)]
-    ratio = _ratio(count, [sums["types0"], sums["types1"]], np.zeros(len(words)))
+    col, types = F.col, [sums["types0"], sums["types1"]]
+    shared = (col("t0") + col("t1") + 1) / (types[0] + types[1] + sums["all"])
+    word = [F.greatest(col(f"t{c}") - DISCOUNT, F.lit(0.0)) / types[c]
+            + DISCOUNT * sums[f"words{c}"] / types[c] * shared for c in (0, 1)]
     # The weight of the lower order after each word; a word seen in few texts has that of both
-    left = (words.k0 + words.k1 + 1) / (words.m0 + words.m1 + 1)
-    back = [(DISCOUNT * (words[f"k{c}"] + EVIDENCE * left) / (words[f"m{c}"] + EVIDENCE)).to_numpy()
-            for c in (0, 1)]
-    backoff = np.log(back[1] / back[0])
-
-    keys, pair = [], []
-    counted = pairs.select("v", "w", *[F.col(f"n{c}").cast("int") for c in (0, 1)]).toArrow()
-    for batch in counted.to_batches(max_chunksize=100_000):  # few temporary arrays at a time
-        part = batch.to_pandas()
-        v, w = (part[x].to_numpy(np.int64).view(np.uint64) for x in "vw")
-        at_v, at_w = (np.searchsorted(words["key"], x) for x in (v, w))
-        starts = [words[f"m{c}"].to_numpy()[at_v] for c in (0, 1)]
-        count = [np.maximum(part[f"n{c}"].to_numpy() - DISCOUNT, 0)
-                 + DISCOUNT * words[f"k{c}"].to_numpy()[at_v] * word[c].to_numpy()[at_w] for c in (0, 1)]
-        keys.append(joined(np.stack([v, w], axis=1).ravel(), 2)[::2])
-        pair.append(_ratio(count, starts, ratio[at_w] + backoff[at_v]).astype(np.float32))
-    keys, pair = np.concatenate(keys), np.concatenate(pair)
-    order = np.argsort(keys)
-    return Model(keys[order], pair[order], words["key"].to_numpy(), ratio.astype(np.float32),
-                 backoff.astype(np.float32), np.zeros(3))
-
-
-def measures(model: Model, text: str | None) -> tuple[float, float]:
+    left = (col("k0") + col("k1") + 1) / (col("m0") + col("m1") + 1)
+    back = [(col(f"k{c}") + EVIDENCE * left) / (col(f"m{c}") + EVIDENCE) for c in (0, 1)]
+    words = words.select(
+        "*", word[0].alias("p0"), word[1].alias("p1"), F.log(back[1] / back[0]).alias("backoff"),
+        _ratio([word[c] * types[c] for c in (0, 1)], [F.lit(t) for t in types], F.lit(0.0)).alias("ratio"))
+
+    counted = pairs.join(words.select(col("word").alias("v"), "m0", "m1", "k0", "k1", "backoff"), "v").join(
+        words.select(col("word").alias("w"), "p0", "p1", "ratio"), "w")
+    count = [F.greatest(col(f"n{c}") - DISCOUNT, F.lit(0.0)) + DISCOUNT * col(f"k{c}") * col(f"p{c}")
+             for c in (0, 1)]
+    pair = _ratio(count, [col("m0"), col("m1")], col("ratio") + col("backoff"))
+    return Ratios(*_sorted(counted.select("key", pair.cast("float"))),
+                  *_sorted(words.select("word", col("ratio").cast("float"), col("backoff").cast("float"))))
+
+
+def measures(model: Ratios, text: str | None) -> tuple[float, float]:
     """Log-likelihood ratio per word of the whole text, and the largest of any of its words."""
     words = word_hashes(text)
     if not len(words):
@@ -151,9 +155,7 @@ def _curve(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 
 def _uninformed(ordinary: int, toxic: int) -> Model:
     """Gives every text the share of toxic labels, with one more ordinary label than there are."""
-    none, flat = np.empty(0, np.uint64), np.empty(0, np.float32)
-    return Model(none, flat, none, flat, flat,
-                 np.array([np.log(max(toxic, 1e-12) / (ordinary + 1)), 0.0, 0.0]))
+    return Model(None, np.array([np.log(max(toxic, 1e-12) / (ordinary + 1)), 0.0, 0.0]))
 
 
 def informed(model: Model) -> bool:
@@ -183,13 +185,15 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST) -> Model:
     sample = docs.select("doc_id", "text").join(
         F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").checkpoint()
     held = F.broadcast(_calibration(sample))
-    model = _ratios(sample.join(held, "doc_id", "left_anti"))
-    if model is None:
+    ratios = _ratios(sample.join(held, "doc_id", "left_anti"))
+    if ratios is None:
         return _uninformed(share[0], share[1])
+    shared = docs.sparkSession.sparkContext.broadcast(ratios)
+    del ratios
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            both = np.array([measures(model, t) for t in batch["text"]]).reshape(-1, 2)
+            both = np.array([measures(shared.value, t) for t in batch["text"]]).reshape(-1, 2)
             yield pd.DataFrame({"toxic": batch["toxic"], "whole": both[:, 0], "most": both[:, 1]})
 
     known = sample.join(held, "doc_id", "left_semi").mapInPandas(
@@ -198,7 +202,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MOST) -> Model:
     # The sample has other proportions of the classes than the labels
     drawn = known["toxic"].mean()
     curve[0] += np.log(share[1] / share[0]) - np.log(drawn / (1 - drawn))
-    return model._replace(curve=curve)
+    return Model(shared, curve)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -207,13 +211,14 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     A null, empty or wordless text gets the score of a text without evidence. A column
     ``toxicity`` of ``docs`` is replaced; all other columns and rows stay as they are.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared, curve = model
 
     @F.pandas_udf("double")
     def toxicity(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in texts:
-            both = np.array([measures(shared.value, t) for t in part]).reshape(-1, 2)
-            curve = shared.value.curve
+            both = np.zeros((len(part), 2))
+            if shared is not None:
+                both[:] = [measures(shared.value, t) for t in part]
             yield pd.Series(1 / (1 + np.exp(-np.clip(curve[0] + both @ curve[1:], -30, 30))))
 
     return docs.withColumn("toxicity", toxicity(docs["text"]))
