@@ -151,11 +151,12 @@ def cost_sheet_frame(spark: SparkSession, folder: str) -> DataFrame:
 def cost_sheet(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The flagship cost sheet, written as a report table with a header and read back.
 
-    Each run replaces the previous report at ``out`` (by default below the shared folder).
+    Each run replaces the previous report at ``out`` (by default below the shared folder). Rows
+    stand in the order of product and category.
     """
     sheet = cost_sheet_frame(spark, folder)
     path = out or output_path(spark, "cost_sheet", folder)
-    write_report(sheet, path)
+    write_report(sheet, path, order_by=["parent_no", "parent_category"])
     return read_report(spark, path, sheet.schema)
 
 

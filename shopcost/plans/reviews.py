@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopcost.config import BENDING, LASER, WELDING
+from shopcost.config import BENDING, HARDWARE_CATEGORIES, LASER, WELDING
 from shopcost.functions.calendar import duration_s, week_start
 from shopcost.functions.text import std_minutes
 from shopcost.operators import labour as lb
@@ -18,7 +18,7 @@ from shopcost.plans.run import CostingRun
 from shopcost.sources import office
 from shopcost.sources.sinks import output_path, read_report, write_report
 from shopcost.sources.tables import read_table
-from shopcost.sources.workbooks import SHEET_ROW_SCHEMA, sheet_row_parser
+from shopcost.sources.workbooks import OFFICE_SHEETS, load_workbook_tables, sheet_table, stored_files
 
 
 def outsourcing_costs(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,29 +180,72 @@ def multi_level_product_cost(spark: SparkSession, folder: str) -> DataFrame:
     return roll_up(own, built_in).where("parent_no != 'None'")
 
 
+def load_price_workbooks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load the office's price, wage, meter and BOM workbooks into typed tables.
+
+    Each table is written below ``out`` with the workbook and the row number of each row. Returns
+    the rows of all tables: table, workbook, row_no and the row's values as JSON.
+    """
+    out = out or output_path(spark, "workbook_tables", folder)
+    tables = load_workbook_tables(stored_files(read_table(spark, folder, "office_files")), out)
+    return lb.stack([t.select(F.lit(name).alias("table"), "workbook", "row_no",
+                              F.to_json(F.struct(*t.columns[2:])).alias("record")) for name, t in tables.items()])
+
+
+PRICE_MONTH = r"^price-([0-9]{4}-[0-9]{2})\.xlsx$"
+
+
+def _monthly_prices(books: DataFrame) -> DataFrame:
+    """(kind, name, month, price) from the monthly price workbooks; a name's first price there counts."""
+    frames = []
+    for kind, table in (("hardware", "hardware_prices"), ("sheet", "sheet_prices")):
+        name, price = OFFICE_SHEETS[table].headings
+        listed = sheet_table(books, OFFICE_SHEETS[table]).select(
+            F.lit(kind).alias("kind"), F.col(name).alias("name"),
+            F.regexp_extract("workbook", PRICE_MONTH, 1).alias("month"), F.col(price).alias("price"), "row_no")
+        frames.append(listed.where("name is not null and price is not null and month != ''")
+                      .groupBy("kind", "name", "month").agg(F.min_by("price", "row_no").alias("price")))
+    return lb.stack(frames)
+
+
 def price_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase prices that changed from one monthly price workbook to the next that lists them.
 
     A workbook saved again under its name replaces the earlier one. Empty and text prices are
     skipped, and the first price of a name in a workbook counts.
     """
-    month = F.regexp_extract("file_name", r"^price-([0-9]{4}-[0-9]{2})\.xlsx$", 1)
-    books = read_table(spark, folder, "office_files").withColumn("month", month).where("month != ''")
-    rows = (books.groupBy("month").agg(F.max_by("content", "file_no").alias("content"))
-            .select(F.col("month").alias("path"), F.unbase64("content").alias("content"))
-            .mapInPandas(sheet_row_parser(), SHEET_ROW_SCHEMA))
-    frames = []
-    for kind, sheet_no, name, price in (("hardware", 1, "零件名稱", "進價"), ("sheet", 3, "類別", "平均單價")):
-        sheet = rows.where(F.col("sheet_no") == sheet_no)
-        heads = sheet.where("row_no = 0").select("workbook", *[
-            F.array_position("cells", F.lit(c)).cast("int").alias(at) for c, at in ((name, "a"), (price, "b"))])
-        listed = sheet.where("row_no > 0").join(heads.where("a > 0 and b > 0"), "workbook").select(
-            F.lit(kind).alias("kind"), F.expr("try_element_at(cells, a)").alias("name"),
-            F.col("workbook").alias("month"), F.expr("try_element_at(cells, b)").try_cast("double").alias("price"),
-            "row_no")
-        frames.append(listed.where("name is not null and price is not null")
-                      .groupBy("kind", "name", "month").agg(F.min_by("price", "row_no").alias("price")))
+    prices = _monthly_prices(stored_files(read_table(spark, folder, "office_files")))
     earlier = Window.partitionBy("kind", "name").orderBy("month")
-    return lb.stack(frames).withColumns({
+    return prices.withColumns({
         "previous_month": F.lag("month").over(earlier), "previous_price": F.lag("price").over(earlier)}).where(
         "price != previous_price").withColumn("change", F.try_divide("price", "previous_price") - 1)
+
+
+def material_cost_by_month(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Material cost of each product in the BOM workbooks at the purchase prices of each month.
+
+    A name keeps its latest price until a workbook prices it anew. Lines are first added up per
+    product and priced name, as a cost is linear in quantity, so the months multiply these sums only.
+    """
+    books = stored_files(read_table(spark, folder, "office_files"))
+    lines = sheet_table(books, OFFICE_SHEETS["material_bom"]).drop("workbook", "row_no").distinct()
+    hardware = F.coalesce(F.col("product_category").isin(*HARDWARE_CATEGORIES), F.lit(False))
+    factor = F.when(hardware, F.col("qty")).otherwise(F.col("total_weight"))
+    needs = lines.where("parent_no is not null and parent_category is not null").groupBy(
+        "parent_no", "parent_category", F.when(hardware, "hardware").otherwise("sheet").alias("kind"),
+        F.when(hardware, F.col("component_name")).otherwise(F.col("product_category")).alias("name")).agg(
+        F.count("*").alias("lines"), F.count(factor).alias("weighed"), F.sum(factor).alias("factor"))
+
+    names = books.select(F.regexp_extract("workbook", PRICE_MONTH, 1).alias("month")).where("month != ''")
+    months = F.array(*[F.lit(r["month"]) for r in names.distinct().collect()]).cast("array<string>")
+    until = F.lead("month").over(Window.partitionBy("kind", "name").orderBy("month"))
+    prices = _monthly_prices(books).withColumn("until", until).select("kind", "name", "price", F.explode(F.filter(
+        months, lambda m: (m >= F.col("month")) & F.coalesce(m < F.col("until"), F.lit(True)))).alias("month"))
+    report = needs.withColumn("month", F.explode(months)).join(prices, ["kind", "name", "month"], "left").groupBy(
+        "month", "parent_no", "parent_category").agg(
+        F.sum("lines").alias("lines"),
+        F.sum(F.col("lines") - F.when(F.col("price").isNull(), 0).otherwise(F.col("weighed"))).alias("unpriced"),
+        F.coalesce(F.sum(F.col("price") * F.col("factor")), F.lit(0.0)).alias("material_cost"))
+    path = out or output_path(spark, "material_cost_by_month", folder)
+    write_report(report, path, order_by=["month", "parent_no", "parent_category"])
+    return read_report(spark, path, report.schema)

@@ -40,8 +40,13 @@ def output_path(spark: SparkSession, name: str, source: str) -> str:
 
 
 def write_report(df: DataFrame, path: str, fmt: str = "csv",
-                 partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path``, replacing the previous report."""
+                 partition_by: list[str] | None = None, order_by: list[str] | None = None) -> None:
+    """Write ``df`` to ``path``, replacing the previous report.
+
+    With ``order_by`` the rows stand in the order of these columns, through all files by name.
+    """
+    if order_by:
+        df = df.orderBy(*order_by)
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS).option("maxRecordsPerFile", ROWS_PER_FILE)
