@@ -26,11 +26,11 @@ from shopcost.sources.tables import load_inputs, read_table
 def ingest_job_logs(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Load the three job logs into the store partitioned by process and week, incrementally.
 
-    Each run loads only the log_ids above the last committed one of each log, or all rows when
-    earlier ones changed, and commits them as one run; rerunning after a stop neither loses nor repeats rows.
+    Each run loads only the log_ids above the last committed one of each log, and anew the weeks whose
+    earlier rows changed. It commits them as one run; rerunning after a stop neither loses nor repeats rows.
     """
     store = store or output_path(spark, "job_store", folder)
-    joblogs.load_logs(spark, joblogs.read_logs(spark, folder), store)
+    joblogs.load_logs(spark, folder, store)
     return joblogs.read_store(spark, store)
 
 
@@ -169,48 +169,50 @@ def job_detail_export(spark: SparkSession, folder: str, out: str | None = None,
 
 # ----------------------------------------------------------------------------- weekly run
 
+WEEKLY_COSTS = ("week_no int, process string, part_no string, parent_no string, qty bigint, "
+                "allocated_cost double, unit_cost double")
+
+
 def weekly_cost_run(spark: SparkSession, folder: str, history: str | None = None,
-                    weeks: list[int] | None = None) -> DataFrame:
+                    weeks: list[int] | None = None, weeks_at_once: int = 27) -> DataFrame:
     """Upsert per-week unit labour costs into the cost history.
 
     Each run costs the weeks whose job rows were added, changed or removed since the last one, and
-    those named in ``weeks`` (after a change of wages, say), and reads only the jobs of these
-    weeks. Its rows go to a folder of their own, and one marker then says which run holds each
-    week. So a run that stops early changes nothing, and a week without rows left disappears.
+    those named in ``weeks`` (after a change of wages, say). A manifest of the log files tells which
+    weeks these are, so a run without changes reads no job rows, and others read only files with
+    rows of these weeks.
+
+    Weeks are costed and committed ``weeks_at_once``, earliest first, and a stopped run is taken up
+    at the first week not committed. The rows go to a folder of their own, and one marker then says
+    which folder holds each week, so a week without rows left disappears.
     """
     history = history or output_path(spark, "cost_history", folder)
-    last = commits.last_marker(spark, f"{history}/_commits") or {"weeks": {}, "logs": {}}
+    last = commits.last_marker(spark, f"{history}/_commits") or {}
+    holders, costed = last.get("weeks", {}), last.get("costed", {})
+    manifest = joblogs.file_manifest(spark, folder, f"{history}/manifest")
+    now = joblogs.week_digests(manifest)
+    changed = set().union(*joblogs.changed_weeks(now, costed).values()) | {str(w) for w in weeks or []}
+    touched = sorted(changed - {"None"}, key=int)
+
     inputs = load_inputs(spark, folder)
-    logs = {LASER: inputs.laser_jobs, BENDING: inputs.bending_jobs, WELDING: inputs.welding_jobs}
-    if any("weeks" not in e for e in last["logs"].values()):  # a history without digests by week
-        last = {"weeks": {}, "logs": {}}
-    state = joblogs.log_state(logs, {})
-    touched = sorted(joblogs.changed_weeks(state, last["logs"]) | set(weeks or []))
-
-    schema = CostingRun(spark, inputs).weekly_cost_rows.schema if not touched else None
-    holders = {int(w): run for w, run in last["weeks"].items()}
-    if touched:
-        def of_weeks(log: DataFrame) -> DataFrame:
-            return log.filter(week_no("start_ts").isin(touched))
-
-        rows = CostingRun(spark, replace(
-            inputs, laser_jobs=of_weeks(inputs.laser_jobs), bending_jobs=of_weeks(inputs.bending_jobs),
-            welding_jobs=of_weeks(inputs.welding_jobs))).weekly_cost_rows
-        schema, run = rows.schema, commits.new_run_id()
-        rows.write.partitionBy("week_no").parquet(f"{history}/data/run={run}")
-        written = {int(n.split("=", 1)[1]) for n in commits.list_names(spark, f"{history}/data/run={run}")
+    for at in range(0, len(touched), weeks_at_once):
+        group = set(touched[at:at + weeks_at_once])
+        logs = {t: joblogs.rows_of_weeks(spark, manifest, p, group) for p, t in joblogs.LOG_TABLE.items()}
+        run = commits.new_run_id()
+        CostingRun(spark, replace(inputs, **logs)).weekly_cost_rows.write.partitionBy("week_no").parquet(
+            f"{history}/data/run={run}")
+        written = {n.split("=", 1)[1] for n in commits.list_names(spark, f"{history}/data/run={run}")
                    if n.startswith("week_no=") and "__HIVE_DEFAULT" not in n}
-        holders = {w: r for w, r in holders.items() if w not in touched} | {w: run for w in written}
-        commits.write_marker(spark, f"{history}/_commits", f"{run}.json", {
-            "weeks": holders, "logs": {p: {"weeks": s["weeks"]} for p, s in state.items()}})
-    columns = ["week_no", "process", "part_no", "parent_no", "qty", "allocated_cost", "unit_cost"]
+        holders = {w: r for w, r in holders.items() if w not in group} | {w: run for w in written}
+        costed = {p: {w: d for w, d in costed.get(p, {}).items() if w not in group}
+                  | {w: d for w, d in now[p].items() if w in group} for p in now}
+        commits.write_marker(spark, f"{history}/_commits", f"{run}.json", {"weeks": holders, "costed": costed})
     if not holders:
-        return spark.createDataFrame([], schema).select(*columns)
-    stored = StructType([*schema.fields, StructField("run", StringType())])
+        return spark.createDataFrame([], WEEKLY_COSTS)
     current = F.lit(False)
     for run in sorted(set(holders.values())):
-        current |= (F.col("run") == run) & F.col("week_no").isin([w for w, r in holders.items() if r == run])
-    return spark.read.schema(stored).parquet(f"{history}/data").filter(current).select(*columns)
+        current |= (F.col("run") == run) & F.col("week_no").isin([int(w) for w, r in holders.items() if r == run])
+    return spark.read.schema(f"{WEEKLY_COSTS}, run string").parquet(f"{history}/data").filter(current).drop("run")
 
 
 # ----------------------------------------------------------------------------- publish

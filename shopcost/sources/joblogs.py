@@ -2,15 +2,20 @@
 
 The store holds one row per source row: process, log_id, station (machine or welder),
 item (program, part or product), start and end, done and other quantity, and week_no.
-Each load run writes its rows below ``process=/week_no=/run=`` and commits a marker
-naming the run and the highest log_id loaded per log. Readers see committed runs only,
-so a load that stops half way is invisible and the next run loads the same rows again
-under a new run id.
+Each load run writes its rows below ``process=/week_no=/run=`` and commits a marker that names
+the runs holding each week. Readers see these runs only, so a load that stops half way is
+invisible and the next run loads the same rows again under a new run id.
+
+A manifest says what each file of the logs holds per week. Jobs that follow the logs compare it
+with what they did last, so they read new and changed files and the weeks these concern.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampNTZType)
@@ -18,7 +23,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
 from shopcost.config import BENDING, LASER, WELDING
 from shopcost.functions.calendar import week_no
 from shopcost.sources import commits
-from shopcost.sources.tables import conform, read_table
+from shopcost.sources.tables import SCHEMAS, conform, read_table
 
 PROCESSES = (LASER, BENDING, WELDING)
 LOG_TABLE = {LASER: "laser_jobs", BENDING: "bending_jobs", WELDING: "welding_jobs"}
@@ -74,110 +79,160 @@ def _commits(store: str) -> str:
     return f"{store.rstrip('/')}/_commits"
 
 
-def log_state(logs: dict[str, DataFrame], tops: dict[str, int]) -> dict[str, dict]:
-    """What each log holds, to tell what changed since its ``tops`` (the highest log_id seen before).
+MANIFEST = ("process string, path string, stamp string, week int, digest decimal(38,0)")
+
+Digests = dict[str, dict[str, int]]
+
+
+def _digest(columns: list[str]) -> Column:
+    """A hash of all values of a row; hashes skip nulls, so each value goes with the number of its column."""
+    return F.xxhash64(*[F.struct(F.lit(k), c) for k, c in enumerate(columns)]).cast("decimal(38,0)")
+
+
+def _read_files(spark: SparkSession, process: str, paths: list[str]) -> DataFrame:
+    """Rows of some files of a log, with the file they are from."""
+    table = LOG_TABLE[process]
+    if not paths:
+        return spark.createDataFrame([], SCHEMAS[table]).withColumn("path", F.lit(""))
+    return spark.read.schema(SCHEMAS[table]).parquet(*paths).select(
+        *SCHEMAS[table].names, F.col("_metadata.file_path").alias("path"))
+
 
-    Per process with rows: ``top``, a ``digest`` of all values of all rows, the digest of the rows
-    up to the earlier top (``before``) and one digest per week (``weeks``). Digests are sums of
-    row hashes, so repeated rows count too.
+def file_manifest(spark: SparkSession, folder: str, cache: str) -> DataFrame:
+    """What each file of the logs of ``folder`` holds: a digest of its rows for each week.
+
+    The manifest is kept below ``cache``. A file is read again only if its size or time of change
+    differs. Digests are sums of row hashes, so repeated rows count too, and those of several
+    files add up.
     """
-    rows = None
-    for process, log in logs.items():
-        top = tops.get(process)
-        old = F.lit(False) if top is None else F.coalesce(F.col("log_id") <= top, F.lit(True))
-        # Hashes skip nulls, so each value is hashed with the number of its column
-        part = log.select(F.lit(process).alias("process"), "log_id", old.alias("old"),
-                          week_no("start_ts").alias("week"),
-                          F.xxhash64(*[F.struct(F.lit(k), c) for k, c in enumerate(log.columns)])
-                          .cast("decimal(38,0)").alias("row"))
-        rows = part if rows is None else rows.unionByName(part)
-    found = rows.groupBy("process", "week").agg(
-        F.max("log_id").alias("top"), F.sum("row").alias("digest"),
-        F.sum(F.when(F.col("old"), F.col("row"))).alias("before"))
-    state: dict[str, dict] = {}
-    for r in found.collect():
-        s = state.setdefault(r["process"], {"top": None, "digest": 0, "before": 0, "weeks": {}})
-        s["top"] = max((t for t in (s["top"], r["top"]) if t is not None), default=None)
-        s["digest"] += int(r["digest"])
-        s["before"] += int(r["before"] or 0)
-        if r["week"] is not None:
-            s["weeks"][str(r["week"])] = int(r["digest"])
-    return state
-
-
-def changed_weeks(state: dict[str, dict], earlier: dict[str, dict]) -> set[int]:
-    """The weeks whose rows were added, changed or removed in any log since ``earlier``."""
-    weeks = set()
-    for process in state.keys() | earlier.keys():
-        now, then = (s.get(process, {}).get("weeks", {}) for s in (state, earlier))
-        weeks |= {int(w) for w in now.keys() | then.keys() if now.get(w) != then.get(w)}
-    return weeks
-
-
-def replaced(state: dict[str, dict], earlier: dict[str, dict]) -> bool:
-    """Whether a log no longer holds the rows that ``earlier`` saw, so it isn't an extension."""
-    return any(state.get(p, {}).get("before") != e["digest"] for p, e in earlier.items())
-
-
-def committed(spark: SparkSession, store: str) -> list[dict]:
-    """Payloads of the committed runs since the store was last loaded afresh."""
-    payloads = [payload for _, payload in commits.read_markers(spark, _commits(store))]
-    fresh = [k for k, p in enumerate(payloads) if p.get("fresh")]
-    return payloads[fresh[-1] if fresh else 0:]
+    columns = ["process", "path", "stamp"]
+    listed = reduce(DataFrame.union, [
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        .load(f"{folder.rstrip('/')}/{LOG_TABLE[p]}.parquet").select(
+            F.lit(p).alias("process"), "path",
+            F.concat_ws("-", "length", F.unix_micros("modificationTime")).alias("stamp")) for p in PROCESSES])
+    last = commits.last_marker(spark, f"{cache}/_commits")
+    known = spark.read.schema(MANIFEST).parquet(last["path"]) if last else spark.createDataFrame([], MANIFEST)
+    files = listed.join(known.groupBy(columns).agg(F.lit(True).alias("known")), columns, "left").collect()
+    fresh = [f for f in files if not f["known"]]
+    if last and not fresh and len(files) == last["files"]:
+        return known
+    found = [known.join(listed, columns, "left_semi")]
+    for process in PROCESSES:
+        rows = _read_files(spark, process, [f["path"] for f in fresh if f["process"] == process])
+        sums = rows.groupBy("path", week_no("start_ts").alias("week")).agg(
+            F.sum(_digest(SCHEMAS[LOG_TABLE[process]].names)).alias("digest"))
+        stamps = spark.createDataFrame([f[:3] for f in fresh if f["process"] == process],
+                                       "process string, path string, stamp string")
+        found.append(stamps.join(sums, "path", "left").select(*columns, "week", "digest"))
+    path = f"{cache}/files-{commits.new_run_id()}"
+    reduce(DataFrame.union, found).write.parquet(path)
+    commits.write_marker(spark, f"{cache}/_commits", f"{commits.new_run_id()}.json", {"path": path, "files": len(files)})
+    return spark.read.schema(MANIFEST).parquet(path)
+
+
+def week_digests(manifest: DataFrame) -> Digests:
+    """The digest of all rows of each log for each week."""
+    out: Digests = {p: {} for p in PROCESSES}
+    for r in manifest.where("digest is not null").groupBy("process", "week").agg(F.sum("digest").alias("d")).collect():
+        out[r["process"]][str(r["week"])] = int(r["d"])
+    return out
+
+
+def changed_weeks(now: Digests, then: Digests) -> dict[str, set[str]]:
+    """Per process, the weeks whose rows were added, changed or removed."""
+    return {p: {w for w in now[p].keys() | then.get(p, {}).keys() if now[p].get(w) != then.get(p, {}).get(w)}
+            for p in PROCESSES}
+
+
+def rows_of_weeks(spark: SparkSession, manifest: DataFrame, process: str, weeks: set[str]) -> DataFrame:
+    """A log's rows of some weeks, from the files that hold such rows."""
+    week = F.coalesce(F.col("week").cast("string"), F.lit("None"))
+    paths = manifest.where((F.col("process") == process) & week.isin(sorted(weeks)) & F.col("digest").isNotNull())
+    rows = _read_files(spark, process, [r["path"] for r in paths.select("path").distinct().collect()]).drop("path")
+    own = F.coalesce(week_no("start_ts").cast("string"), F.lit("None"))
+    return conform(rows.where(own.isin(sorted(weeks))), LOG_TABLE[process])
+
+
+def committed(spark: SparkSession, store: str) -> dict:
+    """What the last committed run says: the runs that hold each week, and the highest log_ids."""
+    return commits.last_marker(spark, _commits(store)) or {"held": {}, "max_log_id": {}}
 
 
 def watermarks(spark: SparkSession, store: str) -> dict[str, int]:
     """Highest committed log_id per process (absent before the first load)."""
-    out: dict[str, int] = {}
-    for payload in committed(spark, store):
-        for process, top in payload.get("max_log_id", {}).items():
-            if top is not None:
-                out[process] = max(out.get(process, top), top)
-    return out
+    return {p: top for p, top in committed(spark, store)["max_log_id"].items() if top is not None}
 
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The committed rows of the store; runs that never committed are pruned away."""
-    runs = [p["run"] for p in committed(spark, store)]
-    if not runs:
+    """The committed rows of the store; runs that never committed or were replaced are pruned away."""
+    held = committed(spark, store)["held"]
+    if not held:
         return spark.createDataFrame([], STORE_SCHEMA)
     schema = StructType(STORE_SCHEMA.fields + [StructField("run", StringType())])
-    df = spark.read.schema(schema).parquet(_data(store))
-    return df.filter(F.col("run").isin(runs)).select(*STORE_COLUMNS)
-
-
-def load_logs(spark: SparkSession, logs: dict[str, DataFrame], store: str) -> dict:
-    """Load whole logs incrementally, or afresh when one was replaced rather than extended."""
-    earlier = (committed(spark, store) or [{}])[-1].get("logs", {})
-    state = log_state(logs, {p: e["top"] for p, e in earlier.items()})
-    seen = {p: {"top": s["top"], "digest": s["digest"]} for p, s in state.items()}
-    return load_increment(spark, logs, store, {"logs": seen, "fresh": replaced(state, earlier)})
+    weeks = defaultdict(list)
+    for process, by_week in held.items():
+        for week, runs in by_week.items():
+            weeks[process, tuple(runs)].append(week)
+    week = F.coalesce(F.col("week_no").cast("string"), F.lit("None"))
+    current = reduce(lambda a, b: a | b, [(F.col("process") == process) & F.col("run").isin(*runs) & week.isin(*of)
+                                          for (process, runs), of in weeks.items()], F.lit(False))
+    return spark.read.schema(schema).parquet(_data(store)).filter(current).select(*STORE_COLUMNS)
+
+
+def _commit(spark: SparkSession, store: str, rows: DataFrame, replaced: dict[str, set[str]],
+            notes: dict | None = None) -> dict:
+    """Write ``rows`` as one run, which alone holds the ``replaced`` weeks from now on, and commit it."""
+    last, run = committed(spark, store), commits.new_run_id()
+    rows.withColumn("run", F.lit(run)).write.mode("append").partitionBy("process", "week_no", "run").parquet(_data(store))
+    schema = StructType(STORE_SCHEMA.fields + [StructField("run", StringType())])
+    written = spark.read.schema(schema).parquet(_data(store)).filter(F.col("run") == run).groupBy(
+        "process", "week_no").agg(F.max("log_id").alias("top")).collect()
+    held = {p: {w: runs for w, runs in last["held"].get(p, {}).items() if w not in replaced.get(p, ())} for p in PROCESSES}
+    tops = dict(last["max_log_id"])
+    for r in written:
+        held[r["process"]].setdefault(str(r["week_no"]), []).append(run)
+        tops[r["process"]] = max(r["top"], tops.get(r["process"], r["top"]))
+    payload = {"run": run, "held": held, "max_log_id": tops} | (notes or {})
+    commits.write_marker(spark, _commits(store), f"{run}.json", payload)
+    return payload
 
 
-def load_increment(spark: SparkSession, logs: dict[str, DataFrame], store: str,
-                   notes: dict | None = None) -> dict:
+def load_increment(spark: SparkSession, logs: dict[str, DataFrame], store: str) -> dict:
     """Append the rows above each log's watermark as one run, then commit the run.
 
     The filter ``log_id > watermark`` reaches the Parquet reader or the database query,
     so a run reads only the new rows. Returns the commit payload.
     """
-    notes = notes or {}
-    marks = {} if notes.get("fresh") else watermarks(spark, store)
-    run = commits.new_run_id()
-    frames = []
-    for process, log in logs.items():
-        new = log if process not in marks else log.filter(F.col("log_id") > marks[process])
-        frames.append(store_rows(new, process))
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
-    (rows.withColumn("run", F.lit(run)).write.mode("append")
-     .partitionBy("process", "week_no", "run").parquet(_data(store)))
-    schema = StructType(STORE_SCHEMA.fields + [StructField("run", StringType())])
-    written = (spark.read.schema(schema).parquet(_data(store))
-               .filter(F.col("run") == run).groupBy("process")
-               .agg(F.max("log_id").alias("top")).collect())
-    tops = {r["process"]: r["top"] for r in written}
-    payload = {"run": run, "max_log_id": {p: tops.get(p, marks.get(p)) for p in logs}} | notes
-    commits.write_marker(spark, _commits(store), f"{run}.json", payload)
-    return payload
+    marks = watermarks(spark, store)
+    return _commit(spark, store, reduce(DataFrame.unionByName, [
+        store_rows(log.filter(F.col("log_id") > marks[p]) if p in marks else log, p) for p, log in logs.items()]), {})
+
+
+#: A week held by more runs than this is written anew, so that its files don't get many and small.
+MOST_RUNS = 20
+
+
+def load_logs(spark: SparkSession, folder: str, store: str) -> None:
+    """Bring the store up to date with the logs of ``folder``.
+
+    Loads the rows above each log's watermark. Weeks whose earlier rows changed are replaced as a
+    whole. Only files that hold rows of changed weeks are read, and none if nothing changed.
+    """
+    manifest = file_manifest(spark, folder, f"{store.rstrip('/')}/manifest")
+    last, now = committed(spark, store), week_digests(manifest)
+    loaded = last.get("loaded", {})
+    changed, replaced, frames = changed_weeks(now, loaded), {}, []
+    for process, weeks in changed.items():
+        if not weeks:
+            continue
+        rows, top = rows_of_weeks(spark, manifest, process, weeks), last["max_log_id"].get(process, -1)
+        week = F.coalesce(week_no("start_ts").cast("string"), F.lit("None"))
+        before = {r["week"]: int(r["digest"]) for r in rows.where(F.col("log_id") <= top).groupBy(
+            week.alias("week")).agg(F.sum(_digest(rows.columns)).alias("digest")).collect()}
+        held = last["held"].get(process, {})
+        replaced[process] = {w for w in weeks if before.get(w) != loaded.get(process, {}).get(w)
+                             or len(held.get(w, [])) >= MOST_RUNS}
+        frames.append(store_rows(rows.where((F.col("log_id") > top) | week.isin(sorted(replaced[process]))), process))
+    if frames:
+        _commit(spark, store, reduce(DataFrame.unionByName, frames), replaced, {"loaded": now})

@@ -6,6 +6,8 @@ import shutil
 from pathlib import Path
 
 import pandas as pd
+import pytest
+from compare import diff
 from pyspark.sql import functions as F
 
 from shopcost.plans import costing, pipelines
@@ -14,8 +16,11 @@ from shopcost.streaming import jobs as streaming_jobs
 
 
 def copy_tables(data_root: Path, scratch: str, scale: str = "sf0.001") -> str:
+    """A copy of the tables that tests may change, whatever rights the originals have."""
     folder = Path(scratch) / "plant"
-    shutil.copytree(data_root / scale, folder)
+    folder.mkdir()
+    for table in (data_root / scale).glob("*.parquet"):
+        shutil.copyfile(table, folder / table.name)
     return str(folder)
 
 
@@ -121,6 +126,60 @@ def test_completed_and_corrected_jobs_replace_their_earlier_values(spark, data_r
         assert not new.equals(old)
 
 
+def test_a_run_without_changes_reads_no_job_rows(spark, data_root, scratch, monkeypatch):
+    folder = copy_tables(data_root, scratch)
+    costs = pipelines.weekly_cost_run(spark, folder, f"{scratch}/history").count()
+    jobs = pipelines.ingest_job_logs(spark, folder, f"{scratch}/store").count()
+    read = []
+    monkeypatch.setattr(joblogs, "_read_files", lambda *a: read.append(a))
+    assert pipelines.weekly_cost_run(spark, folder, f"{scratch}/history").count() == costs
+    assert pipelines.ingest_job_logs(spark, folder, f"{scratch}/store").count() == jobs
+    assert not read
+
+
+def test_a_correction_replaces_only_its_week(spark, data_root, scratch):
+    folder, store, history = copy_tables(data_root, scratch), f"{scratch}/store", f"{scratch}/history"
+
+    def results():
+        costs = pipelines.weekly_cost_run(spark, folder, history)
+        jobs = pipelines.ingest_job_logs(spark, folder, store)
+        return costs.toPandas(), jobs.toPandas(), joblogs.committed(spark, store)["held"]["bending"]
+
+    _, _, held = results()
+
+    def corrected(frame):
+        week = (frame["start_ts"] >= pd.Timestamp("2025-05-04")) & (frame["start_ts"] < pd.Timestamp("2025-05-11"))
+        return frame.assign(done_qty=frame["done_qty"].mask(week, 5))
+
+    shifted(folder, "bending_jobs", corrected)
+    costs, jobs, held_after = results()
+    assert {w for w in held if held[w] != held_after[w]} == {"19"}
+    afresh = pipelines.ingest_job_logs(spark, folder, f"{scratch}/afresh").toPandas()
+    assert diff(jobs, afresh) is None
+    assert diff(costs, pipelines.weekly_cost_run(spark, folder, f"{scratch}/afresh2").toPandas()) is None
+
+
+def test_a_stopped_history_goes_on_at_the_next_week(spark, data_root, scratch, monkeypatch):
+    folder, history = str(data_root / "sf0.001"), f"{scratch}/history"
+    write, done = pipelines.commits.write_marker, []
+
+    def stop_after_two(spark, where, name, payload):
+        if where.endswith("history/_commits"):
+            if len(done) == 1:
+                raise KeyboardInterrupt
+            done.append(payload)
+        write(spark, where, name, payload)
+
+    monkeypatch.setattr(pipelines.commits, "write_marker", stop_after_two)
+    with pytest.raises(KeyboardInterrupt):
+        pipelines.weekly_cost_run(spark, folder, history, weeks_at_once=30)
+    monkeypatch.setattr(pipelines.commits, "write_marker", write)
+    found = pipelines.weekly_cost_run(spark, folder, history, weeks_at_once=30).toPandas()
+    last = pipelines.commits.last_marker(spark, f"{history}/_commits")["weeks"]
+    assert {w: last[w] for w in done[0]["weeks"]} == done[0]["weeks"]
+    assert diff(found, pipelines.weekly_cost_run(spark, folder, f"{scratch}/afresh").toPandas()) is None
+
+
 def test_report_text_survives_the_round_trip(spark, scratch):
     from shopcost.sources.sinks import read_report, write_report
 
