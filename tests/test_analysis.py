@@ -3,6 +3,8 @@ against held-out standard times."""
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -95,6 +97,25 @@ def test_cycles_match_brute_force(spark):
     assert got == brute_cycles(expected_edges()) == {"X": 3, "Y": 3, "Z": 3}
 
 
+def test_stacked_diamonds_and_tangled_loops(spark):
+    rng = random.Random(2)
+    edges = {}
+    for graph in range(12):  # small graphs with loops inside and between loops
+        for _ in range(rng.randrange(6, 16)):
+            a, b = rng.sample(range(8), 2)
+            edges[f"{graph}-{a}", f"{graph}-{b}"] = rng.randrange(1, 4)
+        edges[f"{graph}-top", f"{graph}-0"] = 2
+    frame = spark.createDataFrame([(a, b, q) for (a, b), q in edges.items()], "src string, dst string, qty long")
+    assert {(r["top_no"], r["item_no"]): (r["depth"], r["total_qty"])
+            for r in bom.explode_bom(frame).collect()} == brute_force(edges)
+    assert {r["item_no"]: r["cycle_len"] for r in bom.find_cycles(frame).collect()} == brute_cycles(edges)
+
+    stacked = [(f"{k:02}", f"{k:02}{side}", 1) for k in range(25) for side in "ab"] + [
+        (f"{k:02}{side}", f"{k + 1:02}", 1) for k in range(25) for side in "ab"]
+    found = {r["item_no"]: r for r in bom.explode_bom(spark.createDataFrame(stacked, frame.schema)).collect()}
+    assert (found["25"]["total_qty"], found["25"]["depth"], len(found)) == (2 ** 25, 50, 75)
+
+
 def test_explosion_on_tables_matches_brute_force(spark, data_root):
     folder = str(data_root / "odd")
     routing = pd.read_parquet(f"{folder}/routing_bom.parquet")
