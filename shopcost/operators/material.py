@@ -16,8 +16,8 @@ def material_line_costs(material: DataFrame, hardware: DataFrame, sheet: DataFra
     A component listed twice with equal prices is charged once (the repeated line is
     removed); listed with two different prices, both lines stay and both are charged.
     """
-    hw = hardware.select(F.col("component_name").alias("hw_name"), "hardware_price")
-    sp = sheet.select(F.col("product_category").alias("sp_category"), "sheet_price")
+    hw = hardware.select(F.col("component_name").alias("hw_name"), "hardware_price").distinct()
+    sp = sheet.select(F.col("product_category").alias("sp_category"), "sheet_price").distinct()
     priced = (material.join(hw, material["component_name"].eqNullSafe(hw["hw_name"]), "left")
               .join(sp, material["product_category"].eqNullSafe(sp["sp_category"]), "left")
               .select(*MATERIAL_COLUMNS, "hardware_price", "sheet_price")

@@ -13,39 +13,46 @@ OUTSOURCED = ["laser_out", "bending_out", "welding_out", "paint_out", "other_out
               "blackening_out", "punching_out"]
 
 
-def parent_rollup(extended: DataFrame, name: str, value: str = "extended_cost") -> DataFrame:
-    """Sum of extended part costs per product: (parent_no, name)."""
-    return (extended.filter(F.col("parent_no").isNotNull()).groupBy("parent_no")
-            .agg(sum0(value).alias(name)))
+def cost_rows(costs: dict[str, DataFrame], value: str = "extended_cost") -> DataFrame:
+    """Costs of several processes as rows: parent_no, the column they belong in, and value."""
+    return stack([df.select("parent_no", F.lit(name).alias("column"), F.col(value).alias("value"))
+                  for name, df in costs.items()])
 
 
-def alias_rollup(extended: DataFrame, aliases: DataFrame, name: str,
-                 value: str = "extended_cost") -> DataFrame:
-    """The same costs summed under the accounting spelling: (parent_no = alias_no, name)."""
-    joined = extended.join(aliases.select("parent_no", "alias_no"), "parent_no", "inner")
-    return (joined.groupBy("alias_no").agg(sum0(value).alias(name))
-            .withColumnRenamed("alias_no", "parent_no"))
+def with_aliases(rows: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``rows`` and, for renamed products, copies under the accounting spelling.
+
+    A copy belongs in a column of its own, ``laser_alias_cost`` for ``laser_cost``, and leaves
+    the cost of the original product as it is.
+    """
+    names = aliases.groupBy("parent_no").agg(F.collect_list("alias_no").alias("names"))
+    alias = F.regexp_replace("column", "_cost$", "_alias_cost")
+    copies = F.transform(F.coalesce("names", F.array().cast("array<string>")),
+                         lambda name: F.struct(name.alias("parent_no"), alias.alias("column")))
+    own = F.array(F.struct("parent_no", "column"))
+    return rows.join(names, "parent_no", "left").select(
+        F.explode(F.concat(own, copies)).alias("to"), "value").select("to.*", "value")
 
 
-def resolve_alias(df: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Add ``alias_no``: the accounting spelling of the product, null for all others."""
-    return df.join(aliases.select("parent_no", "alias_no"), "parent_no", "left")
+def cost_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The sum of each product's rows in each of ``columns``: null without rows, 0 if all are null.
+
+    One aggregate makes all columns, so a sheet needs one join however many it has.
+    """
+    own = {c: F.col("column") == c for c in columns}
+    return rows.where(F.col("parent_no").isNotNull()).groupBy("parent_no").agg(
+        *[F.when(F.count_if(is_own) > 0, sum0(F.when(is_own, F.col("value")))).alias(c) for c, is_own in own.items()])
 
 
-def cost_sheet(material: DataFrame, laser_ext: DataFrame, bending_ext: DataFrame,
-               aliases: DataFrame) -> DataFrame:
-    """Material, laser and bending cost per product, with the alias columns.
+def cost_sheet(material: DataFrame, rows: DataFrame, aliases: DataFrame, processes: list[str]) -> DataFrame:
+    """Material cost and the cost of each process per product, each with its alias column.
 
-    An alias copies cost into the alias column of the accounting spelling; the direct
-    column of the original product is left unchanged. Products without material rows are
-    absent; ``missing_parents`` lists them.
+    ``rows`` come from ``cost_rows``, with columns such as ``laser_cost``. Products without material
+    rows are absent; ``missing_parents`` lists them.
     """
-    sheet = material
-    for ext, name in ((laser_ext, "laser"), (bending_ext, "bending")):
-        sheet = (sheet.join(parent_rollup(ext, f"{name}_cost"), "parent_no", "left")
-                 .join(alias_rollup(ext, aliases, f"{name}_alias_cost"), "parent_no", "left"))
-    return sheet.select("parent_no", "parent_category", "material_cost", "laser_cost",
-                        "laser_alias_cost", "bending_cost", "bending_alias_cost")
+    columns = [f"{p}{kind}_cost" for p in processes for kind in ("", "_alias")]
+    return material.join(cost_columns(with_aliases(rows, aliases), columns), "parent_no", "left").select(
+        "parent_no", "parent_category", "material_cost", *columns)
 
 
 def missing_parents(unit_costs: list[DataFrame], material: DataFrame) -> DataFrame:
@@ -155,18 +162,14 @@ def total_product_cost(material: DataFrame, extended: dict[str, DataFrame],
                        welding_unit: DataFrame, electricity_ext: DataFrame,
                        electricity_unit: DataFrame) -> DataFrame:
     """Every computed cost of one product unit side by side, and their sum."""
-    out = material
-    for process in ("nesting", "laser", "bending"):
-        out = out.join(parent_rollup(extended[process], f"{process}_cost"), "parent_no", "left")
-    out = out.join(welding_unit.select("parent_no", F.col("unit_cost").alias("welding_cost")),
-                   "parent_no", "left")
-    power = stack([
-        electricity_ext.select("parent_no", F.col("extended_cost").alias("value")),
-        electricity_unit.filter(F.col("process") == "welding")
-        .select("parent_no", F.col("unit_cost").alias("value"))])
-    out = out.join(parent_rollup(power, "electricity_cost", "value"), "parent_no", "left")
-    costs = ["material_cost", "nesting_cost", "laser_cost", "bending_cost", "welding_cost",
-             "electricity_cost"]
+    columns = [f"{p}_cost" for p in (*extended, "welding", "electricity")]
+    welding_power = electricity_unit.filter(F.col("process") == "welding")
+    rows = stack([
+        cost_rows({f"{p}_cost": df for p, df in extended.items()} | {"electricity_cost": electricity_ext}),
+        cost_rows({"welding_cost": welding_unit.filter(F.col("unit_cost").isNotNull()),
+                   "electricity_cost": welding_power}, "unit_cost")])
+    out = material.join(cost_columns(rows, columns), "parent_no", "left")
+    costs = ["material_cost", "nesting_cost", "laser_cost", "bending_cost", "welding_cost", "electricity_cost"]
     total = F.lit(0.0)
     for c in costs:
         total = total + F.coalesce(F.col(c), F.lit(0.0))

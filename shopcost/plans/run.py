@@ -220,8 +220,8 @@ class CostingRun:
 
     @cached_property
     def cost_sheet(self) -> DataFrame:
-        return rp.cost_sheet(self.material_cost, self.extended_all[LASER],
-                             self.extended_all[BENDING], self.inputs.parent_aliases)
+        rows = rp.cost_rows({f"{p}_cost": self.extended_all[p] for p in (LASER, BENDING)})
+        return rp.cost_sheet(self.material_cost, rows, self.inputs.parent_aliases, [LASER, BENDING])
 
     @cached_property
     def full_cost_sheet(self) -> DataFrame:
@@ -229,20 +229,13 @@ class CostingRun:
 
         One row per product: one listed under several categories keeps its first category.
         """
-        i = self.inputs
-        sheet = self.cost_sheet
-        sheet = sheet.groupBy("parent_no").agg(
-            F.min_by(F.struct(*sheet.columns[1:]), "parent_category").alias("first")).select(
-            "parent_no", "first.*")
-        nesting = self.extended_all[NESTING]
-        sheet = (sheet.join(rp.parent_rollup(nesting, "nesting_cost"), "parent_no", "left")
-                 .join(rp.alias_rollup(nesting, i.parent_aliases, "nesting_alias_cost"),
-                       "parent_no", "left"))
-        welding = self.welding_unit_cost
-        sheet = (sheet.join(rp.parent_rollup(welding, "welding_cost", "unit_cost"),
-                            "parent_no", "left")
-                 .join(rp.alias_rollup(welding, i.parent_aliases, "welding_alias_cost",
-                                       "unit_cost"), "parent_no", "left"))
+        i, processes = self.inputs, [LASER, BENDING, NESTING, WELDING]
+        material = self.material_cost.groupBy("parent_no").agg(
+            F.min("parent_category").alias("parent_category"),
+            F.min_by("material_cost", "parent_category").alias("material_cost"))
+        rows = rp.cost_rows({f"{p}_cost": df for p, df in self.extended_all.items()}).union(
+            rp.cost_rows({"welding_cost": self.welding_unit_cost}, "unit_cost"))
+        sheet = rp.cost_sheet(material, rows, i.parent_aliases, processes)
         sheet = rp.attach_product_costs(sheet, i.product_costs)
         return sheet.select(
             "parent_no", "parent_category", "material_cost", "nesting_cost",

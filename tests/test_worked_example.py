@@ -7,6 +7,7 @@ on Sunday 2020-05-31 and week 24 on 2020-06-07.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -161,6 +162,26 @@ def test_cost_sheet(run):
     assert rows["Z"] == pytest.approx((0.0, None, 150.0, None, None))
 
 
+def test_full_cost_sheet(spark, run):
+    listed = [(0, "outsourcing", "A"), (1, "outsourcing", "A"), (2, "outsourcing", "A"), (3, "outsourcing", "A"),
+              (4, "paint", "A"), (5, "assembly", "Z")]
+    lists = spark.createDataFrame([(n, kind, p, 5.0 if kind == "paint" else None, 6.0 if kind == "assembly" else None,
+                                    *[10.0 * n + k if kind == "outsourcing" else None for k in range(7)])
+                                   for n, kind, p in listed], SCHEMAS["product_costs"])
+    full = CostingRun(spark, replace(run.inputs, product_costs=lists), RANGE).full_cost_sheet
+    rows = {r["parent_no"]: {k: v for k, v in r.asDict().items() if v is not None} for r in full.collect()}
+    common = {"parent_category": "C1"}
+    assert rows == {
+        "A": pytest.approx(common | {
+            "parent_no": "A", "material_cost": 83.0, "nesting_cost": 37.5, "laser_cost": 375.0, "bending_cost": 80.0,
+            "welding_cost": 137.5, "paint_cost": 5.0, "laser_out": 20.0, "bending_out": 21.0, "welding_out": 22.0,
+            "paint_out": 23.0, "other_out": 24.0, "blackening_out": 25.0, "punching_out": 26.0}),
+        "B": pytest.approx(common | {"parent_no": "B", "material_cost": 8.0, "nesting_cost": 65.0, "laser_cost": 650.0,
+                                     "welding_cost": 300.0}),
+        "Z": pytest.approx(common | {"parent_no": "Z", "material_cost": 0.0, "nesting_alias_cost": 15.0,
+                                     "laser_alias_cost": 150.0, "assembly_cost": 6.0})}
+
+
 def test_nesting_extended_uses_laser_edges(run):
     ext = as_map(run.extended(NESTING), ["part_no", "parent_no"], "extended_cost")
     assert ext[("A-2", "B")] == pytest.approx(50.0)
