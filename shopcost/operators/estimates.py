@@ -5,7 +5,8 @@ setup is learned from the jobs of products whose standard time is known (the med
 job minutes minus label times units), then each product's minutes per unit is the median
 of (job minutes - setup) / units over its own jobs. A scale factor learned on well-observed
 labelled products corrects what is left. Medians come from ``percentile_approx`` grouped
-by product, so no product's jobs are ever gathered in one place.
+by product, so no product's jobs are ever gathered in one place. The three columns of the log that
+this needs are stored once, so the log itself is read once.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopcost.session import shared_dir
+
 MAX_JOB_SECONDS = 86400
 MIN_TRAINING_JOBS = 5
 ACCURACY = 10_000
@@ -39,7 +42,8 @@ def estimate_std_minutes(productive: DataFrame, parsed: DataFrame,
     ``train_parents`` (one column ``parent_no``) limits which labelled products the setup
     and scale are learned from, for held-out checks; by default all labelled products are.
     """
-    jobs = training_jobs(productive)
+    shared_dir(productive.sparkSession)
+    jobs = training_jobs(productive).checkpoint()
     labels = std_labels(parsed)
     train = labels if train_parents is None else labels.join(train_parents, "parent_no",
                                                              "left_semi")

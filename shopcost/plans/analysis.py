@@ -1,10 +1,9 @@
 """Analyses over the costing inputs: job-time statistics, station load, the multi-level BOM
 and learned standard welding times.
 
-The approximate statistics use Spark's sketch aggregates (``percentile_approx`` and
-HyperLogLog++ ``approx_count_distinct``), which merge partial sketches map-side, so a busy
-week never needs all its rows in one task. The BOM walks are iterative joins, one level per
-step, with lineage cut by a checkpoint after every level.
+The approximate statistics use Spark's sketch aggregates (KLL and HyperLogLog++), which merge
+partial sketches map-side, so a busy week never needs all its rows in one task. The BOM walks are
+iterative joins, one level per step, with lineage cut by a checkpoint after every level.
 """
 
 from __future__ import annotations
@@ -12,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopcost.config import REPORTING_YEAR_2025
 from shopcost.operators import bom, estimates
 from shopcost.operators import labour as lb
 from shopcost.plans.run import CostingRun
 from shopcost.sources import joblogs
+from shopcost.sources.sinks import output_path
 from shopcost.sources.tables import read_table
 
-# Rank error of the duration quantiles (1 / accuracy of percentile_approx).
-QUANTILE_ACCURACY = 10_000
+# Size of the duration sketches; their rank error is about 0.3 % (1 % is allowed).
+SKETCH_SIZE = 1_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 
@@ -35,13 +36,23 @@ def _kept_store_rows(spark: SparkSession, folder: str) -> DataFrame:
     return lb.stack(frames)
 
 
-def approx_job_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Median, 90th and 99th percentile of job duration per process and week."""
-    q = F.percentile_approx("duration_s", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    out = (_kept_store_rows(spark, folder).groupBy("process", "week_no")
-           .agg(F.count(F.lit(1)).alias("jobs"), q.alias("q")))
-    return out.select("process", "week_no", "jobs", F.col("q")[0].alias("p50"),
-                      F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
+def approx_job_duration_quantiles(spark: SparkSession, folder: str, sketches: str | None = None) -> DataFrame:
+    """Median, 90th and 99th percentile of job duration per process and week.
+
+    A mergeable sketch of each log file and week is kept below ``sketches``, so a later run reads
+    new and changed files only and merges the rest.
+    """
+    def summed_up(rows: DataFrame, process: str) -> DataFrame:
+        return lb.kept_jobs(rows, process, REPORTING_YEAR_2025).groupBy("path", F.col("week_no").alias("week")).agg(
+            F.count("*").alias("jobs"), F.kll_sketch_agg_double("duration_s", SKETCH_SIZE).alias("sketch"))
+
+    kept = joblogs.file_summaries(spark, folder, sketches or output_path(spark, "duration_sketches", folder),
+                                  "week int, jobs long, sketch binary", summed_up)
+    merged = kept.where("jobs > 0").groupBy("process", F.col("week").alias("week_no")).agg(
+        F.sum("jobs").alias("jobs"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    return merged.select("process", "week_no", "jobs", *[
+        F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name)
+        for name, q in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99))])
 
 
 def approx_distinct_items_per_week(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ with what they did last, so they read new and changed files and the weeks these
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,8 +80,6 @@ def _commits(store: str) -> str:
     return f"{store.rstrip('/')}/_commits"
 
 
-MANIFEST = ("process string, path string, stamp string, week int, digest decimal(38,0)")
-
 Digests = dict[str, dict[str, int]]
 
 
@@ -98,12 +97,14 @@ def _read_files(spark: SparkSession, process: str, paths: list[str]) -> DataFram
         *SCHEMAS[table].names, F.col("_metadata.file_path").alias("path"))
 
 
-def file_manifest(spark: SparkSession, folder: str, cache: str) -> DataFrame:
-    """What each file of the logs of ``folder`` holds: a digest of its rows for each week.
+def file_summaries(spark: SparkSession, folder: str, cache: str, schema: str,
+                   summed_up: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """What each file of the logs of ``folder`` holds, read once per file.
 
-    The manifest is kept below ``cache``. A file is read again only if its size or time of change
-    differs. Digests are sums of row hashes, so repeated rows count too, and those of several
-    files add up.
+    ``summed_up`` gets rows of a log with their ``path``, and the process, and returns columns path
+    and those of ``schema``. The summaries are kept below ``cache``; a file is read again only if its
+    size or time of change differs. Returns process, path, stamp and the columns of ``schema``,
+    which are null for a file without rows.
     """
     columns = ["process", "path", "stamp"]
     listed = reduce(DataFrame.union, [
@@ -111,24 +112,35 @@ def file_manifest(spark: SparkSession, folder: str, cache: str) -> DataFrame:
         .load(f"{folder.rstrip('/')}/{LOG_TABLE[p]}.parquet").select(
             F.lit(p).alias("process"), "path",
             F.concat_ws("-", "length", F.unix_micros("modificationTime")).alias("stamp")) for p in PROCESSES])
+    kept = f"process string, path string, stamp string, {schema}"
     last = commits.last_marker(spark, f"{cache}/_commits")
-    known = spark.read.schema(MANIFEST).parquet(last["path"]) if last else spark.createDataFrame([], MANIFEST)
+    known = spark.read.schema(kept).parquet(last["path"]) if last else spark.createDataFrame([], kept)
     files = listed.join(known.groupBy(columns).agg(F.lit(True).alias("known")), columns, "left").collect()
     fresh = [f for f in files if not f["known"]]
     if last and not fresh and len(files) == last["files"]:
         return known
     found = [known.join(listed, columns, "left_semi")]
     for process in PROCESSES:
-        rows = _read_files(spark, process, [f["path"] for f in fresh if f["process"] == process])
-        sums = rows.groupBy("path", week_no("start_ts").alias("week")).agg(
+        new = [f[:3] for f in fresh if f["process"] == process]
+        sums = summed_up(_read_files(spark, process, [path for _, path, _ in new]), process)
+        stamps = spark.createDataFrame(new, "process string, path string, stamp string")
+        found.append(stamps.join(sums, "path", "left").select(known.columns))
+    run = commits.new_run_id()
+    reduce(DataFrame.union, found).write.parquet(f"{cache}/files-{run}")
+    commits.write_marker(spark, f"{cache}/_commits", f"{run}.json", {"path": f"{cache}/files-{run}", "files": len(files)})
+    return spark.read.schema(kept).parquet(f"{cache}/files-{run}")
+
+
+def file_manifest(spark: SparkSession, folder: str, cache: str) -> DataFrame:
+    """A digest of each log file's rows for each week.
+
+    Digests are sums of row hashes, so repeated rows count too, and those of several files add up.
+    """
+    def digests(rows: DataFrame, process: str) -> DataFrame:
+        return rows.groupBy("path", week_no("start_ts").alias("week")).agg(
             F.sum(_digest(SCHEMAS[LOG_TABLE[process]].names)).alias("digest"))
-        stamps = spark.createDataFrame([f[:3] for f in fresh if f["process"] == process],
-                                       "process string, path string, stamp string")
-        found.append(stamps.join(sums, "path", "left").select(*columns, "week", "digest"))
-    path = f"{cache}/files-{commits.new_run_id()}"
-    reduce(DataFrame.union, found).write.parquet(path)
-    commits.write_marker(spark, f"{cache}/_commits", f"{commits.new_run_id()}.json", {"path": path, "files": len(files)})
-    return spark.read.schema(MANIFEST).parquet(path)
+
+    return file_summaries(spark, folder, cache, "week int, digest decimal(38,0)", digests)
 
 
 def week_digests(manifest: DataFrame) -> Digests:
