@@ -94,8 +94,24 @@ def test_sources_come_near_their_targets(spark):
     assert len(found) == len(rows)
     for source in sizes:
         assert target[source] == pytest.approx(want[source])
-        assert abs(taken[source] - want[source]) <= 30
+        assert abs(taken[source] - want[source]) <= (30 if source == "only blanks" or sizes[source] < 5000 else 2)
     assert sorted(map(str, found)) == sorted(map(str, mixing.mix(docs.repartition(7)).collect()))
     mixed = mixing.mixed_rows(docs)
     assert mixed.columns == docs.columns and mixed.count() == pytest.approx(sum(r.copies for r in found), abs=2)
     assert mixing.mix(docs.limit(0)).isEmpty()
+
+
+def test_inclusion_follows_size_and_short_documents_fill_gaps(spark):
+    """Half of the words are wanted; the long document of 3000 words can leave a large gap."""
+    rows = [(k, "w " * (4 + 16 * (k % 2)), "a") for k in range(8000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.mix(docs, share=0.5).toPandas()
+    taken = found["copies"].groupby(found["size"]).mean()
+    middle = (4 * 4 + 20 * 20) / (4 + 20)
+    slope = min(0.5 / middle, 0.5 / (20 - middle)) / 2
+    for size in (4, 20):
+        assert taken[size] == pytest.approx(0.5 + slope * (middle - size), abs=0.03)
+    longer = docs.union(spark.createDataFrame([(9000 + k, "w " * 3000, "a") for k in range(5)], docs.schema))
+    for seed in range(3):
+        mixed = mixing.mix(longer, share=0.5, seed=seed).toPandas()
+        assert abs((mixed["size"] * mixed["copies"]).sum() - mixed["target"].iloc[0]) <= 4
