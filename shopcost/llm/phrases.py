@@ -30,7 +30,10 @@ from shopcost.llm.words import mixed
 from shopcost.session import shared_dir
 
 #: Bytes of text in one index.
-BLOCK = 12_000_000
+BLOCK = 2_000_000
+
+#: Phrases that are passed on together.
+ROWS_AT_ONCE = 50_000
 
 #: Places in the bitmap of frequent phrases (32 MB), each shared by phrases with equal hashes.
 PLACES = 1 << 28
@@ -157,15 +160,16 @@ def _counted(docs: DataFrame, length: int, frequent: np.ndarray | None, block: i
                 lead = np.broadcast_to(seed, len(rows))
                 kept = known(_joined([lead, *parts[:-1]])) & known(_joined([lead, *parts[1:]]))
                 rows, n = rows[kept], n[kept]
-            for at in range(0, len(rows), 200_000):
-                part = rows[at:at + 200_000] - 1
+            for at in range(0, len(rows), ROWS_AT_ONCE):
+                part = rows[at:at + ROWS_AT_ONCE] - 1
                 names = [index.vocabulary.take(pa.array(part[:, k])) for k in range(length)]
                 phrase = pc.binary_join_element_wise(*names, pa.scalar(" ", pa.large_string()))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(lang, len(part)), phrase.cast(pa.string()), pa.array(n[at:at + 200_000])],
+                    [pa.repeat(lang, len(part)), phrase.cast(pa.string()), pa.array(n[at:at + ROWS_AT_ONCE])],
                     names=["lang", "phrase", "n"])
             if length == 1:
                 yield pa.RecordBatch.from_pylist([{"lang": lang, "phrase": "", "n": int(n.sum())}])
+            pa.default_memory_pool().release_unused()  # workers go on to other tasks
 
     return docs.mapInArrow(counts, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(
         F.sum("n").alias("n"))
