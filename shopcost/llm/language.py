@@ -198,7 +198,8 @@ def fit(docs: DataFrame, most: int = MOST) -> Model:
     known = docs.where(docs["lang"].isNotNull() & docs["text"].rlike(r"\p{L}")).select("lang", "text")
     shares = known.groupBy("lang").agg((most / F.count("*")).alias("share"))
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    sample = known.join(shares, "lang").where(chance < F.col("share")).select(
+    # One row per language; all their models are held at once, so there can't be many
+    sample = known.join(F.broadcast(shares), "lang").where(chance < F.col("share")).select(
         "lang", "text", (F.pmod(F.xxhash64(F.lit("fold"), "text"), F.lit(5)) == 0).alias("held")).checkpoint()
 
     def grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
