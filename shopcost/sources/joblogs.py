@@ -93,8 +93,9 @@ def _read_files(spark: SparkSession, process: str, paths: list[str]) -> DataFram
     table = LOG_TABLE[process]
     if not paths:
         return spark.createDataFrame([], SCHEMAS[table]).withColumn("path", F.lit(""))
-    return spark.read.schema(SCHEMAS[table]).parquet(*paths).select(
-        *SCHEMAS[table].names, F.col("_metadata.file_path").alias("path"))
+    # The path comes with spaces and the like as %20, but with + as it is
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return spark.read.schema(SCHEMAS[table]).parquet(*paths).select(*SCHEMAS[table].names, path.alias("path"))
 
 
 def file_summaries(spark: SparkSession, folder: str, cache: str, schema: str,

@@ -17,7 +17,7 @@ from shopcost.streaming import jobs as streaming_jobs
 
 def copy_tables(data_root: Path, scratch: str, scale: str = "sf0.001") -> str:
     """A copy of the tables that tests may change, whatever rights the originals have."""
-    folder = Path(scratch) / "plant"
+    folder = Path(scratch) / "plänt 1+2 %20"
     folder.mkdir()
     for table in (data_root / scale).glob("*.parquet"):
         shutil.copyfile(table, folder / table.name)
