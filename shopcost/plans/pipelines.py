@@ -8,6 +8,7 @@ Without a destination the job writes below the shared folder of the cluster
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,63 +37,64 @@ def ingest_job_logs(spark: SparkSession, folder: str, store: str | None = None)
 
 # ----------------------------------------------------------------------------- validation
 
-REASONS = ("open", "negative", "long", "quantity", "unknown", "repeat", "outside")
 MAX_JOB_SECONDS = 86400
 
+#: Everything a job row holds besides its log_id; rows alike in all of it are re-sent records.
+REPEAT_KEYS = ["process", "station", "item", "start_ts", "end_ts", "done_qty", "other_qty"]
 
-def known_items(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Per process, the distinct item values that the lookup tables know."""
+
+def known_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct (process, item) values that the lookup tables know."""
     nest = read_table(spark, folder, "nest_lines")
     routing = read_table(spark, folder, "routing_bom")
     material = read_table(spark, folder, "material_bom")
-    products = (routing.select(F.col("parent_no").alias("known"))
-                .unionByName(material.select(F.col("parent_no").alias("known"))))
-    return {
-        LASER: nest.select(F.col("program_id").alias("known")),
-        BENDING: routing.select(F.col("part_no").alias("known")),
-        WELDING: products,
+    items = [(LASER, nest["program_id"]), (BENDING, routing["part_no"]),
+             (WELDING, routing["parent_no"]), (WELDING, material["parent_no"])]
+    known = None
+    for (process, item), table in zip(items, (nest, routing, routing, material), strict=True):
+        part = table.select(F.lit(process).alias("process"), item.alias("item"))
+        known = part if known is None else known.unionByName(part)
+    return known.where("item is not null").distinct()
+
+
+def with_reasons(rows: DataFrame, known: DataFrame, rng: DateRange = REPORTING_YEAR_2025) -> DataFrame:
+    """Store-shaped job rows with ``reasons``, an array of the faults each row has by itself.
+
+    Known items are distinct before the join, so no row is multiplied. Works on streams as well.
+    """
+    rows = rows.join(known.withColumn("is_known", F.lit(True)), ["process", "item"], "left")
+    kept = F.lit(False)
+    for process in joblogs.PROCESSES:
+        kept |= (F.col("process") == process) & kept_flag(process, "start_ts", "end_ts", rng)
+    checks: dict[str, Column] = {
+        "open": F.col("end_ts").isNull(),
+        "negative": F.col("end_ts") < F.col("start_ts"),
+        "long": duration_s("start_ts", "end_ts") > MAX_JOB_SECONDS,
+        "quantity": F.col("done_qty").isNull() | (F.col("done_qty") < 0),
+        "unknown": F.col("is_known").isNull(),
+        "outside": ~kept,
     }
+    reasons = F.array(*[F.when(check, F.lit(name)) for name, check in checks.items()])
+    return rows.select(*joblogs.STORE_COLUMNS, F.filter(reasons, lambda r: r.isNotNull()).alias("reasons"))
 
 
-def fault_reasons(log: DataFrame, process: str, known: DataFrame,
-                  rng: DateRange = REPORTING_YEAR_2025, with_repeat: bool = True) -> DataFrame:
-    """(process, log_id, reason) for each reason a row of ``log`` meets.
+def with_repeats(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``repeat``: whether a row with a smaller log_id equals it in all else.
 
-    A repeat is a row equal in every column but log_id to a row with a smaller log_id;
-    missing values count as equal. Known items are distinct before the left join, so the
-    log is never multiplied by repeated lookup rows; the same plan serves a stream (a
-    stream-static join) when ``with_repeat`` is off and repeats are judged by state.
+    Missing values count as equal. Only rows that occur more than once are joined back, one entry
+    for each, so a row repeated very often is neither gathered in one task nor paired with itself.
     """
-    item = F.col(joblogs.ITEM[process])
-    lookup = (known.filter(F.col("known").isNotNull()).distinct()
-              .withColumn("is_known", F.lit(True)))
-    flagged = log.join(lookup, item == F.col("known"), "left")
-    d = duration_s("start_ts", "end_ts")
-    checks: list[tuple[str, Column]] = [
-        ("open", F.col("end_ts").isNull()),
-        ("negative", F.col("end_ts") < F.col("start_ts")),
-        ("long", d > MAX_JOB_SECONDS),
-        ("quantity", F.col("done_qty").isNull() | (F.col("done_qty") < 0)),
-        ("unknown", item.isNull() | F.col("is_known").isNull()),
-    ]
-    if with_repeat:
-        # Smallest log_id per distinct row: an aggregate with a map-side partial step, joined
-        # back null-safely, so a row repeated very often never lands whole in one task.
-        others = [c for c in log.columns if c != "log_id"]
-        firsts = log.groupBy(*others).agg(F.min("log_id").alias("first_id"))
-        firsts = firsts.select(*[F.col(c).alias(f"_first_{c}") for c in others], "first_id")
-        cond = None
-        for c in others:
-            eq = flagged[c].eqNullSafe(firsts[f"_first_{c}"])
-            cond = eq if cond is None else cond & eq
-        flagged = flagged.join(firsts, cond, "left")
-        checks.append(("repeat", F.col("log_id") > F.col("first_id")))
-    checks.append(("outside", ~kept_flag(process, "start_ts", "end_ts", rng)))
-    reasons = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
-                        for name, cond in checks])
-    return (flagged.select("log_id", F.explode(F.filter(reasons, lambda r: r.isNotNull()))
-                           .alias("reason"))
-            .select(F.lit(process).alias("process"), "log_id", "reason"))
+    alike = F.struct(*REPEAT_KEYS)
+    first = rows.groupBy(alike.alias("alike")).agg(
+        F.min("log_id").alias("first_id"), F.max("log_id").alias("last_id")).where("first_id < last_id")
+    return (rows.withColumn("alike", alike).join(first.select("alike", "first_id"), "alike", "left")
+            .withColumn("repeat", F.coalesce(F.col("log_id") > F.col("first_id"), F.lit(False)))
+            .drop("alike", "first_id"))
+
+
+def all_reasons() -> Column:
+    """The reasons of a row, with ``repeat`` as one of them."""
+    return F.when(F.col("repeat"), F.array_append("reasons", F.lit("repeat"))).otherwise(F.col("reasons"))
 
 
 def validate_job_logs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -103,19 +105,13 @@ def validate_job_logs(spark: SparkSession, folder: str, out: str | None = None)
     (process, log_id, reason) rows read back from the quarantine table.
     """
     out = out or output_path(spark, "validation", folder)
-    logs = joblogs.read_logs(spark, folder)
-    known = known_items(spark, folder)
-    reasons = None
-    stored = None
-    for process, log in logs.items():
-        r = fault_reasons(log, process, known[process])
-        s = joblogs.store_rows(log, process)
-        reasons = r if reasons is None else reasons.unionByName(r)
-        stored = s if stored is None else stored.unionByName(s)
-    quarantine = stored.join(reasons, ["process", "log_id"], "inner")
-    clean = stored.join(reasons, ["process", "log_id"], "left_anti")
+    logs = [joblogs.store_rows(log, process) for process, log in joblogs.read_logs(spark, folder).items()]
+    rows = with_repeats(with_reasons(reduce(DataFrame.unionByName, logs), known_items(spark, folder)))
+    judged = rows.withColumn("reasons", all_reasons()).drop("repeat").checkpoint()  # written in two parts
+    quarantine = judged.select(*joblogs.STORE_COLUMNS, F.explode("reasons").alias("reason"))
     quarantine.write.mode("overwrite").partitionBy("process").parquet(f"{out}/quarantine")
-    clean.write.mode("overwrite").partitionBy("process").parquet(f"{out}/clean")
+    judged.where(F.size("reasons") == 0).drop("reasons").write.mode("overwrite").partitionBy(
+        "process").parquet(f"{out}/clean")
     return (spark.read.schema(quarantine.schema).parquet(f"{out}/quarantine")
             .select("process", "log_id", "reason"))
 

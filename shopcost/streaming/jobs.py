@@ -104,7 +104,9 @@ def stream_weekly_job_seconds(spark: SparkSession, folder: str, out: str | None
     table = f"{out}/result"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # the merge reads it twice
         pipelines.merge_by_key(batch.sparkSession, batch, table, ["process", "week_no"])
+        batch.unpersist()
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", f"{out}/_checkpoint"))
@@ -134,8 +136,9 @@ def stream_laser_unit_cost(spark: SparkSession, folder: str, out: str | None = N
     state_table, result_table = f"{out}/program_weeks", f"{out}/result"
 
     def recost(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
+        s, batch = batch.sparkSession, batch.persist()  # the merge reads it twice
         pw = pipelines.merge_by_key(s, batch, state_table, ["program_id", "week_no"])
+        batch.unpersist()
         facts = (lb.program_week_facts(pw, nest, routing)
                  .groupBy("week_no", "part_no", "parent_no")
                  .agg(F.sum("qty").alias("qty"), F.sum("alloc_s").alias("alloc_s")))
@@ -158,63 +161,44 @@ def stream_laser_unit_cost(spark: SparkSession, folder: str, out: str | None = N
 
 # ----------------------------------------------------------------------------- validation
 
-REPEAT_KEYS = ["process", "station", "item", "start_ts", "end_ts", "done_qty", "other_qty"]
-REASON_SCHEMA = StructType([StructField("process", StringType()),
-                            StructField("log_id", LongType()),
+FIRST_SEEN = StructType([*joblogs.STORE_SCHEMA.fields, StructField("batch", LongType()),
+                         StructField("week", LongType())])
+REASON_SCHEMA = StructType([StructField("process", StringType()), StructField("log_id", LongType()),
                             StructField("reason", StringType())])
-FIRST_SEEN = StructType([StructField("first_id", LongType())])
-
-
-def repeat_finder():
-    """The stateful function that flags repeats, built here so it ships to executors whole.
-
-    State per distinct row holds the smallest log_id seen so far, however far back; every
-    later row equal to it in all but log_id is a repeat.
-    """
-    def repeats(key, batches, state):
-        import pandas as pd
-
-        ids = pd.concat([b["log_id"] for b in batches], ignore_index=True)
-        first = int(ids.min())
-        if state.exists:
-            first = min(first, int(state.get[0]))
-        state.update((first,))
-        later = ids[ids > first]
-        if len(later):
-            yield pd.DataFrame({"process": key[0], "log_id": later.astype("int64"),
-                                "reason": "repeat"})
-
-    return repeats
 
 
 def stream_job_validation(spark: SparkSession, folder: str, out: str | None = None,
                           trigger: dict = AVAILABLE_NOW, wait: bool = True) -> DataFrame:
     """Quarantine faulty job rows with their reasons as they stream in.
 
-    Row-level reasons join each row against the static lookup tables; repeats are judged
-    by keyed state holding the first log_id of every distinct row. Both append to the
-    quarantine folder through file sinks with their own checkpoints.
+    Rows that repeat each other start at the same time, so ``first_seen`` keeps the first of them
+    by week, and a batch reads back only the weeks that its own rows start in. When a row with a
+    smaller log_id arrives later, the one that was first until then is reported too, as in the
+    batch job. Each batch writes folders of its own, which a repeated batch replaces.
     """
     out = out or output_path(spark, "validation_stream", folder)
-    known = pipelines.known_items(spark, folder)
-    row_reasons = _stack([pipelines.fault_reasons(log_stream(spark, folder, p), p, known[p],
-                                                  with_repeat=False)
-                          for p in joblogs.PROCESSES])
-    rows = _stack([joblogs.store_rows(log_stream(spark, folder, p), p)
-                   for p in joblogs.PROCESSES])
-    repeats = (rows.groupBy(*REPEAT_KEYS)
-               .applyInPandasWithState(repeat_finder(), REASON_SCHEMA, FIRST_SEEN, "append",
-                                       "NoTimeout"))
-    queries = []
-    for name, df in (("row_reasons", row_reasons), ("repeats", repeats)):
-        writer = (df.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", f"{out}/_checkpoint_{name}")
-                  .option("path", f"{out}/quarantine_{name}"))
-        queries.append(_run(writer, trigger, False))
-    if wait:
-        for q in queries:
-            q.awaitTermination()
-            if q.exception() is not None:
-                raise q.exception()
-    return (spark.read.schema(REASON_SCHEMA).parquet(f"{out}/quarantine_row_reasons")
-            .unionByName(spark.read.schema(REASON_SCHEMA).parquet(f"{out}/quarantine_repeats")))
+    first_seen = f"{out}/first_seen"
+    rows = pipelines.with_reasons(_stack([joblogs.store_rows(log_stream(spark, folder, p), p)
+                                          for p in joblogs.PROCESSES]), pipelines.known_items(spark, folder))
+    rows = rows.withColumns({"week": F.coalesce(F.col("week_no").cast("long"), F.lit(-1)), "new": F.lit(True)})
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        seen = batch = batch.persist()
+        if commits.exists(s, first_seen):
+            weeks = [r["week"] for r in batch.select("week").distinct().collect()]
+            earlier = s.read.schema(FIRST_SEEN).parquet(first_seen).where(
+                (F.col("batch") < batch_id) & F.col("week").isin(weeks))
+            seen = batch.unionByName(
+                earlier.groupBy(*pipelines.REPEAT_KEYS, "week_no", "week").agg(F.min("log_id").alias("log_id"))
+                .withColumns({"new": F.lit(False), "reasons": F.array().cast("array<string>")}))
+        judged = pipelines.with_repeats(seen).persist()
+        (judged.select(*joblogs.STORE_COLUMNS, F.explode(pipelines.all_reasons()).alias("reason"))
+         .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
+        (judged.where("new and not repeat").select(*joblogs.STORE_COLUMNS, "week")
+         .write.mode("overwrite").partitionBy("week").parquet(f"{first_seen}/batch={batch_id}"))
+        judged.unpersist()
+        batch.unpersist()
+
+    _run(rows.writeStream.foreachBatch(judge).option("checkpointLocation", f"{out}/_checkpoint"), trigger, wait)
+    return spark.read.schema(REASON_SCHEMA).parquet(f"{out}/quarantine").select(*REASON_SCHEMA.names)

@@ -256,3 +256,25 @@ def test_stream_weekly_seconds_updates_with_late_files(spark, data_root, scratch
     assert len(got) == len(expected) == len(merged)
     assert (merged["jobs"] == merged["jobs_batch"]).all()
     assert ((merged["job_seconds"] - merged["job_seconds_batch"]).abs() < 1e-6).all()
+
+
+def test_stream_validation_ends_like_the_batch_in_any_order(spark, data_root, scratch):
+    """Rows with smaller log_ids arrive last, so the first of several rows alike changes twice."""
+    folder, out = Path(copy_tables(data_root, scratch, "odd")), f"{scratch}/checked"
+    expected = pipelines.validate_job_logs(spark, str(data_root / "odd"), f"{scratch}/batch").toPandas()
+    logs = {t: pd.read_parquet(data_root / "odd" / f"{t}.parquet", dtype_backend="pyarrow")
+            for t in joblogs.LOG_TABLE.values()}
+    landing = Path(scratch) / "landing"
+    for table in folder.glob("*.parquet"):
+        if table.stem in logs:
+            (landing / table.name).mkdir(parents=True)
+        else:
+            landing.mkdir(exist_ok=True)
+            shutil.copyfile(table, landing / table.name)
+    for part in (2, 1, 0):
+        for table, frame in logs.items():
+            third = frame["log_id"].rank(method="dense", pct=True).mul(2.999).astype(int)
+            frame[third == part].to_parquet(landing / f"{table}.parquet" / f"{part}.parquet", index=False)
+        found = streaming_jobs.stream_job_validation(spark, str(landing), out).toPandas()
+    assert (expected["reason"] == "repeat").sum() > 10
+    assert diff(found, expected) is None
