@@ -1,8 +1,8 @@
 """Conversations rebuilt from messages that quote each other.
 
-Lines that start with ``>`` are quoted, one level for each mark. A run of lines of one level is a
+Lines that start with ``>`` are quoted, one level for each mark. Each paragraph of one level is a
 passage. The text that a message quotes at level 1 stands as own text in the message it replies
-to, so the hash of the normalised passage links both. Short passages ("Thanks!") recur; for them the
+to, so the hash of the normalised passage links both, also when only one paragraph is quoted. Short passages ("Thanks!") recur; for them the
 passage quoted one level deeper decides where it is known, and otherwise the latest earlier message
 that holds the passage.
 
@@ -12,6 +12,7 @@ that a third of all messages hold is neither paired with itself nor sorted in on
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -29,7 +30,7 @@ PARSED = ("message_id long, body string, "
 
 
 def levels(text: str | None) -> list[tuple[int, str]]:
-    """The passages of a text in order, as (quote level, text without quote marks)."""
+    """The runs of lines of one quote level in order, as (level, text without quote marks)."""
     found: list[tuple[int, list[str]]] = []
     for line in (text or "").splitlines():
         level, rest = 0, line
@@ -43,6 +44,11 @@ def levels(text: str | None) -> list[tuple[int, str]]:
     return [(level, "\n".join(lines).strip()) for level, lines in found if "".join(lines).strip()]
 
 
+def passages(run: str) -> list[str]:
+    """The paragraphs of a run of lines; blank lines part them."""
+    return re.split(r"\n(?:[^\S\n]*\n)+", run)
+
+
 def passage_hash(passage: str) -> int:
     """Hash of a passage without regard to case and white space."""
     return xxhash.xxh3_64_intdigest(" ".join(passage.casefold().split())) - (1 << 63)
@@ -52,18 +58,21 @@ def parse(messages: DataFrame) -> DataFrame:
     """Own text and passages of each message; ``below`` is the hash of the passage it answers.
 
     In a reply the quoted passage stands before the answer, and deeper quotes before shallower
-    ones, so the passage right before one of a lower level is what that one answers.
+    ones, so the last passage before a run of a lower level is what that run answers.
     """
     def parsed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text in batch["text"]:
-                parts = levels(text)
-                hashes = [passage_hash(p) for _, p in parts]
-                rows.append(("\n".join(p for level, p in parts if not level), [
-                    {"level": level, "place": k, "hash": hashes[k],
-                     "below": hashes[k - 1] if k and parts[k - 1][0] == level + 1 else None}
-                    for k, (level, _) in enumerate(parts) if level < 2]))
+                runs, found, before = levels(text), [], (0, None)
+                for level, run in runs:
+                    below = before[1] if before[0] == level + 1 else None
+                    hashes = [passage_hash(p) for p in passages(run)]
+                    if level < 2:
+                        found += [{"level": level, "place": k, "hash": h, "below": below}
+                                  for k, h in enumerate(hashes, len(found))]
+                    before = level, hashes[-1]
+                rows.append(("\n".join(run for level, run in runs if not level), found))
             yield pd.DataFrame(rows, columns=["body", "passages"]).assign(message_id=batch["message_id"])[
                 ["message_id", "body", "passages"]]
 
@@ -100,10 +109,9 @@ def conversations(messages: DataFrame) -> DataFrame:
     """
     shared_dir(messages.sparkSession)
     parsed = parse(messages.groupBy("message_id").agg(F.max("text").alias("text"))).checkpoint()
-    passages = parsed.select("message_id", F.inline("passages"))
-    own = passages.where("level = 0")
-    exact = _latest_holder(passages.where("below is not null"), ["hash", "below"])
-    plain = _latest_holder(own.unionByName(passages.where("level = 1")), ["hash"])
+    quoted = parsed.select("message_id", F.inline("passages"))
+    exact = _latest_holder(quoted.where("below is not null"), ["hash", "below"])
+    plain = _latest_holder(quoted, ["hash"])
     found = plain.join(exact.withColumnRenamed("holder", "exact"), ["message_id", "place"], "left").select(
         "message_id", F.coalesce("exact", "holder").alias("parent_id")).where("parent_id is not null")
     parents = found.groupBy("message_id", "parent_id").count().groupBy("message_id").agg(

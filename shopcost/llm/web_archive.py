@@ -6,12 +6,14 @@ length), which serves as the line separator. So archives go to any storage Spark
 are committed as a whole, and a lost executor leaves no broken file.
 
 The reader checks every record. Where a check fails it looks for the next byte position that
-starts a valid member or, in uncompressed archives, a version line, goes on from there, and
-reports the bytes in between as a gap.
+starts a valid member or a version line, goes on from there, and reports the bytes in between as a
+gap. A member may hold many records, as in archives compressed as a whole; the search for version
+lines then goes on inside it.
 """
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -30,8 +32,8 @@ _VERSION = b"WARC/1."
 _EMPTY_MEMBER = zlib.compress(b"", wbits=31)
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-RECORDS = ("archive string, offset long, length long, problem string, record_type string, "
-           "record_id string, refers_to string, target_uri string, payload_digest string, "
+RECORDS = ("archive string, offset long, length long, inner_offset long, inner_length long, "
+           "problem string, record_type string, record_id string, refers_to string, target_uri string, payload_digest string, "
            "payload_bytes long, payload binary")
 
 
@@ -93,12 +95,27 @@ def write_archives(pages: DataFrame, folder: str, records_per_file: int = 50_000
 
 
 class Found(NamedTuple):
-    """A record, or a gap where ``problem`` says what failed."""
+    """A record, or a gap where ``problem`` says what failed.
+
+    In a gzip member, offset and length are those of the member in the archive, and the inner ones
+    say where in its content the record or gap lies.
+    """
     offset: int
     length: int
     problem: str | None = None
     fields: dict[str, str] | None = None
     payload: bytes | None = None
+    inner_offset: int | None = None
+    inner_length: int | None = None
+
+
+def _has_digest(block: bytes, stated: str) -> bool:
+    """Whether a SHA-1 stated in hex or base32, in any case, is the block's; other kinds aren't checked."""
+    kind, _, value = stated.partition(":")
+    if kind.lower() != "sha1":
+        return True
+    digest = hashlib.sha1(block).digest()
+    return value.lower() == digest.hex() or value.upper() == base64.b32encode(digest).decode()
 
 
 def _parsed(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
@@ -116,8 +133,7 @@ def _parsed(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
     block, end = data[head + 4:head + 4 + int(size)], head + 4 + int(size)
     if data[end:end + 4] != b"\r\n\r\n":
         raise ValueError("record is cut short or has a wrong length")
-    digest = fields.get("warc-block-digest", "")
-    if digest.startswith("sha1:") and digest[5:] != hashlib.sha1(block).hexdigest():
+    if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise ValueError("wrong digest")
     return fields, block, end + 4
 
@@ -136,27 +152,33 @@ def _member(data: bytes, start: int) -> tuple[bytes, int]:
     return b"".join(content), at - len(stream.unused_data)
 
 
-def salvage(data: bytes) -> Iterator[Found]:
-    """All valid records of an archive and the gaps between them, in order."""
+def salvage(data: bytes, marks: tuple[bytes, ...] = (_MEMBER, _VERSION)) -> Iterator[Found]:
+    """All valid records of an archive and the gaps between them, in order.
+
+    ``marks`` are the bytes that records start with. A member without any valid record is a gap.
+    """
     at, gap, problem = 0, None, None
+    ahead = dict.fromkeys(marks, 0)  # where each mark comes next
     while at < len(data):
         try:
-            if data.startswith(_MEMBER, at):
+            if _MEMBER in marks and data.startswith(_MEMBER, at):
                 content, end = _member(data, at)
-                found = []
-                if content:  # an empty member only pads
-                    fields, block, used = _parsed(content, 0)
-                    if used != len(content):
-                        raise ValueError("more than one record in a gzip member")
-                    found = [Found(at, end - at, None, fields, block)]
+                inner = list(salvage(content, (_VERSION,)))
+                if inner and all(x.problem for x in inner):  # an empty member only pads
+                    raise ValueError(inner[0].problem)
+                found = [x._replace(offset=at, length=end - at, inner_offset=x.offset, inner_length=x.length)
+                         for x in inner]
             else:
                 fields, block, end = _parsed(data, at)
                 found = [Found(at, end - at, None, fields, block)]
         except ValueError as e:
             if gap is None:
                 gap, problem = at, str(e)
-            later = [x for x in (data.find(_MEMBER, at + 1), data.find(_VERSION, at + 1)) if x > 0]
-            at = min(later, default=len(data))
+            for mark, place in ahead.items():
+                if place <= at:
+                    place = data.find(mark, at + 1)
+                    ahead[mark] = place if place >= 0 else len(data)
+            at = min(ahead.values())
             continue
         if gap is not None:
             yield Found(gap, at - gap, problem)
@@ -175,6 +197,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [x.split()[0] for x in RECORDS.split(", ")]
+        whole = dict.fromkeys(["inner_offset", "inner_length", "payload_bytes"], "Int64")
         for batch in batches:
             for path, data in zip(batch["path"], batch["content"], strict=True):
                 rows, size = [], 0
@@ -182,16 +205,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     field = (x.fields or {}).get
                     length = field("x-payload-length", field("content-length"))
                     rows.append((
-                        path, x.offset, x.length, x.problem, field("warc-type"),
+                        path, x.offset, x.length, x.inner_offset, x.inner_length, x.problem, field("warc-type"),
                         (field("warc-record-id") or "").strip("<>") or None,
                         (field("warc-refers-to") or "").strip("<>") or None, field("warc-target-uri"),
                         (field("warc-payload-digest") or "").removeprefix("sha1:") or None,
                         int(length) if length and length.isdigit() else None, x.payload))
                     size += len(x.payload or b"")
                     if size > 1 << 24:
-                        yield pd.DataFrame(rows, columns=names).astype({"payload_bytes": "Int64"})
+                        yield pd.DataFrame(rows, columns=names).astype(whole)
                         rows, size = [], 0
-                yield pd.DataFrame(rows, columns=names).astype({"payload_bytes": "Int64"})
+                yield pd.DataFrame(rows, columns=names).astype(whole)
 
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
     return files.mapInPandas(read, RECORDS)

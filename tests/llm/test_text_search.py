@@ -1,5 +1,8 @@
 """Toxicity, domain score, licence notices, vectors, archives and quotes on made-up input."""
 
+import base64
+import gzip
+import hashlib
 import random
 
 import numpy as np
@@ -159,3 +162,31 @@ def test_a_long_text_full_of_notices(spark):
     found = licenses.find_notices(spark.createDataFrame([(1, text)], "doc_id long, text string"))
     places = found.selectExpr("n_words", "size(found) as n", "found[329999].first_word as last").first()
     assert tuple(places) == (6 * 330_000, 330_000, 6 * 329_999 + 2)
+
+
+def test_records_of_other_tools_are_read():
+    """Digests in base32, and members with several records, one of them deliberately corrupted."""
+    def one(text, digest):
+        return (f"WARC/1.0\r\nWARC-Block-Digest: {digest}\r\nContent-Length: {len(text)}\r\n\r\n{text}\r\n\r\n").encode()
+
+    sha = {t: hashlib.sha1(t.encode()).digest() for t in ("one", "two", "three")}
+    good = [one("one", "sha1:" + base64.b32encode(sha["one"]).decode()), one("two", "SHA1:" + sha["two"].hex().upper()),
+            one("three", "md5:unchecked")]
+    bad = one("lost", "sha1:" + sha["one"].hex())
+    data = gzip.compress(b"".join(good)) + gzip.compress(good[0] + bad + good[2]) + gzip.compress(bad)
+    found = list(web_archive.salvage(data))
+    assert [x.payload for x in found] == [b"one", b"two", b"three", b"one", None, b"three", None]
+    assert [x.problem for x in found if x.problem] == ["wrong digest"] * 2
+    assert (found[4].inner_offset, found[4].inner_length) == (len(good[0]), len(bad))
+    assert found[6].offset + found[6].length == len(data) and found[6].inner_offset is None
+
+
+def test_a_reply_may_quote_one_paragraph(spark):
+    """The messages are made up for the test."""
+    letter = "Dear all,\n\nThe lathe is back.\nIt runs.\n \nWho has the key?"
+    messages = {1: letter, 2: "Dear all,\n\nNothing new.", 3: "> The lathe is back. It runs.\n\nGood!", 4: "> Who has the key?\nI do.",
+                5: "> > Who has the key?\n>\n> I do.\n\nThanks.\n\n\nBye.", 6: "> Bye.\n\nBye!"}
+    found = {r.message_id: r for r in quotes.conversations(
+        spark.createDataFrame(list(messages.items()), "message_id long, text string")).collect()}
+    assert {k: r.parent_id for k, r in found.items()} == {1: None, 2: None, 3: 1, 4: 1, 5: 4, 6: 5}
+    assert found[1].body == letter and found[5].body == "Thanks.\n\n\nBye."
