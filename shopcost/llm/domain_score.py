@@ -5,144 +5,118 @@ corpus, one over its target part and one over everything. A text is scored by it
 under the target model less that under the background model: the lower, the more it resembles
 the target.
 
-Counts of all words and pairs are summed by Spark. Only words and pairs above a fixed share of the
-corpus enter the models, so the tables that are broadcast hold at most ``1 / WORDS`` and
-``1 / PAIRS`` entries however large the corpus is; what rarer pairs would get goes to the
-probability of their second word.
+Every word and pair counts, however rare, so the models grow with the corpus and are never held in
+one place. Texts are dealt into blocks of bounded size. A block counts its own words and pairs,
+Spark sums the counts over all blocks, and each block gets back the sums of those it holds, which
+are all it needs to score its texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopcost.llm.words import Tally, lookup, word_hashes
-from shopcost.session import shared_dir
-
-#: Least share of all words for a word to have an entry of its own; the others share number 0.
-WORDS = 1e-5
-
-#: Least share of all word pairs for a pair to have an entry of its own.
-PAIRS = 1e-6
+from shopcost.llm.words import joined, lookup, word_hashes
 
 #: Weight of the single-word probabilities, in occurrences of the first word.
 PRIOR = 20.0
 
-_SHIFT = np.int64(1 << 20)
-
-
-class Models(NamedTuple):
-    """Log-probabilities under the target (row 0) and the background (row 1)."""
-    vocabulary: np.ndarray
-    word: np.ndarray
-    backoff: np.ndarray
-    pairs: np.ndarray
-    pair: np.ndarray
-
-
-def _numbers(vocabulary: np.ndarray, text: str | None) -> np.ndarray:
-    """The text's words as numbers from 1 on, 0 for rare ones, after a 0 for its start."""
-    words = lookup(vocabulary, np.arange(1, len(vocabulary) + 1), word_hashes(text), 0)
-    return np.concatenate([np.zeros(1, np.int64), words])
-
-
-def fit(docs: DataFrame, targets: DataFrame) -> Models:
-    """Count both models over ``docs`` (doc_id, text); ``targets`` lists the doc_ids of the target.
-
-    Doc_ids in ``targets`` may repeat or be null. Without any text of the target, its model is
-    the same for every text.
-    """
-    spark = docs.sparkSession
-    shared_dir(spark)
-
-    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tally = Tally(["n"])
-        for batch in batches:
-            for text in batch["text"]:
-                yield from tally.add(word_hashes(text), 1)
-        yield from tally.rest()
-
-    counts = docs.select("text").mapInPandas(words, "key long, n long").groupBy("key").agg(
-        F.sum("n").alias("n")).checkpoint()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    frequent = counts.where(F.col("n") >= max(2, WORDS * total)).select("key").toPandas()["key"]
-    vocabulary = np.sort(frequent.to_numpy(np.int64).view(np.uint64))
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tally = Tally(["target", "every"])
-        for batch in batches:
-            for text, target in zip(batch["text"], batch["target"], strict=True):
-                numbers = _numbers(shared.value, text)
-                keys = numbers[:-1] * _SHIFT + numbers[1:]
-                yield from tally.add(keys, int(target), 1)
-        yield from tally.rest()
-
-    # The target grows with the corpus, so it is never broadcast
-    listed = targets.select("doc_id", F.lit(True).alias("target")).distinct().hint("merge")
-    marked = docs.select("doc_id", "text").join(listed, "doc_id", "left").select(
-        "text", F.coalesce("target", F.lit(False)).alias("target"))
-    counted = marked.mapInPandas(pairs, "key long, target long, every long").groupBy("key").agg(
-        F.sum("target").alias("target"), F.sum("every").alias("every")).checkpoint()
-    n = len(vocabulary) + 1
-
-    def summed(number: str) -> np.ndarray:
-        """Counts of each word as first or second of a pair, in both corpora."""
-        rows = counted.groupBy(F.expr(number).alias("word")).agg(
-            F.sum("target").alias("target"), F.sum("every").alias("every")).toPandas()
-        out = np.zeros((2, n))
-        out[:, rows["word"]] = rows[["target", "every"]].to_numpy(float).T
+#: Bytes of text that one task counts or scores at once, but for a single longer text.
+BLOCK = 1 << 23
+
+#: Keys of two rows that each block gets besides its counts: words in both corpora, and the size
+#: of the vocabulary. Keys of words are even and those of pairs odd.
+_TOTALS, _VOCABULARY = 1, 3
+
+_COUNTS = "block long, key long, target long, every long"
+_SCORES = "id long, known boolean, n_words long, target_loss double, background_loss double"
+
+
+def _words_and_pairs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of each word and of its pair with the word before; both edges of a text are word 0."""
+    words = word_hashes(text)
+    if not len(words):
+        return words.view(np.int64), words.view(np.int64)
+    row = np.concatenate([np.zeros(1, np.uint64), words, np.zeros(1, np.uint64)])
+    one = np.uint64(1)
+    return (row[1:] & ~one).view(np.int64), (joined(row, 2) | one).view(np.int64)
+
+
+def _counted(texts: pd.DataFrame, targets: pd.DataFrame) -> pd.DataFrame:
+    """Occurrences of each word and pair of a block, in the texts of the target and in all."""
+    chosen = (texts["known"] & texts["id"].isin(targets["id"])).to_numpy(bool)
+    found = [np.concatenate(_words_and_pairs(text)) for text in texts["text"]]
+    none = [np.empty(0, np.int64)]
+    keys, every = np.unique(np.concatenate(found + none), return_counts=True)
+    theirs, n = np.unique(np.concatenate([x for x, c in zip(found, chosen, strict=True) if c] + none),
+                          return_counts=True)
+    target = np.zeros(len(keys), np.int64)
+    target[np.searchsorted(keys, theirs)] = n
+    block = texts["block"].iloc[0] if len(texts) else 0
+    return pd.DataFrame({"block": np.full(len(keys), block, np.int64), "key": keys, "target": target, "every": every})
+
+
+def _scored(texts: pd.DataFrame, counts: pd.DataFrame) -> pd.DataFrame:
+    """Losses of the texts of a block; words and pairs without a row occur once, outside the target."""
+    found = [_words_and_pairs(text) for text in texts["text"]]
+    sizes = np.array([len(words) for words, _ in found], np.int64)
+    out = pd.DataFrame({"id": texts["id"], "known": texts["known"], "n_words": np.maximum(sizes - 1, 0),
+                        "target_loss": 0.0, "background_loss": 0.0})
+    if not sizes.any():
         return out
-
-    first, second = summed("shiftright(key, 20)"), summed(f"key & {_SHIFT - 1}")
-    kept = counted.where(F.col("every") >= max(2, PAIRS * total)).toPandas().sort_values("key")
-    keys, seen = kept["key"].to_numpy(np.int64), kept[["target", "every"]].to_numpy(float).T
-    word = (second + 1) / (second.sum(axis=1, keepdims=True) + n)
-    leading = keys >> 20
-    own = np.stack([np.bincount(leading, row, minlength=n) for row in seen])
-    backoff = (first - own + PRIOR) / (first + PRIOR)
-    pair = seen / (first[:, leading] + PRIOR) + backoff[:, leading] * word[:, keys & (_SHIFT - 1)]
-    single = np.float32
-    return Models(vocabulary, np.log(word).astype(single), np.log(backoff).astype(single), keys,
-                  np.log(pair).astype(single))
-
-
-def losses(models: Models, text: str | None) -> tuple[int, float, float]:
-    """Words of the text and its loss per word under the target and the background model."""
-    numbers = _numbers(models.vocabulary, text)
-    first, second = numbers[:-1], numbers[1:]
-    if not len(second):
-        return 0, 0.0, 0.0
-    at = lookup(models.pairs, np.arange(len(models.pairs)), first * _SHIFT + second, -1)
-    out = []
-    for k in (0, 1):
-        likelihood = models.backoff[k][first] + models.word[k][second]
-        if len(models.pairs):
-            likelihood = np.where(at >= 0, models.pair[k][at], likelihood)
-        out.append(-float(likelihood.mean()))
-    return len(second), *out
-
-
-def score(docs: DataFrame, models: Models) -> DataFrame:
-    """Columns doc_id, n_words, target_loss, background_loss and difference of each row.
-
-    Losses are in nats per word. A null, empty or wordless text has no words and zeros. Rows that
-    repeat or lack a doc_id are scored like any other. Other columns are ignored.
+    words, pairs = (np.concatenate(x) for x in zip(*found, strict=True))
+    counts = counts.sort_values("key")
+    keys = counts["key"].to_numpy()
+    some = sizes > 0
+    starts = (np.cumsum(sizes) - sizes)[some]
+    for column, missing, loss in (("target", 0, "target_loss"), ("every", 1, "background_loss")):
+        values = counts[column].to_numpy(np.float64)
+        total, = values[keys == _TOTALS]
+        vocabulary, = counts["every"].to_numpy()[keys == _VOCABULARY]
+        second = lookup(keys, values, words, missing)
+        first = np.roll(second, 1)  # a text begins with the edge that the one before ends with
+        word = (second + 1) / (total + vocabulary)
+        pair = (lookup(keys, values, pairs, missing) + PRIOR * word) / (first + PRIOR)
+        out.loc[some, loss] = -np.add.reduceat(np.log(pair), starts) / sizes[some]
+    return out
+
+
+def score(docs: DataFrame, targets: DataFrame) -> DataFrame:
+    """Columns doc_id, n_words, target_loss, background_loss and difference of each row of ``docs``.
+
+    ``docs`` (doc_id, text) is the background corpus, and ``targets`` lists the doc_ids of its target
+    part; these may repeat or be null. Losses are in nats per word, with the end of the text as
+    one more word. A null, empty or wordless text has no words and zeros. Rows that repeat or lack
+    a doc_id are counted and scored like any other. Without any text of the target, its model gives
+    all words the same probability. Other columns are ignored. An empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
-
-    def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = pd.DataFrame([losses(shared.value, text) for text in batch["text"]],
-                               columns=["n_words", "target_loss", "background_loss"])
-            out.insert(0, "doc_id", batch["doc_id"].astype("Int64").to_numpy())
-            yield out
-
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"]).mapInPandas(
-        scored, "doc_id long, n_words long, target_loss double, background_loss double").withColumn(
-        "difference", F.col("target_loss") - F.col("background_loss"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // BLOCK + 1
+
+    def block(key) -> F.Column:
+        return F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
+
+    doc_id = F.col("doc_id").cast("long")
+    texts = docs.select(block(F.coalesce(doc_id, F.xxhash64("text"))), F.coalesce(doc_id, F.lit(0)).alias("id"),
+                        doc_id.isNotNull().alias("known"), "text").groupBy("block")
+    listed = targets.where("doc_id is not null").select(block(doc_id), doc_id.alias("id")).distinct()
+    counts = texts.cogroup(listed.groupBy("block")).applyInPandas(_counted, _COUNTS)
+
+    same = Window.partitionBy("key")
+    summed = counts.select("block", "key", F.sum("target").over(same).alias("target"),
+                           F.sum("every").over(same).alias("every"), F.min("block").over(same).alias("first"))
+    # Each word counts once, in the first block that holds it
+    word = (F.col("key") % 2 == 0) & (F.col("block") == F.col("first"))
+    totals = summed.agg(*(F.coalesce(F.sum(F.when(word, F.col(c))), F.lit(0)).alias(c) for c in ("target", "every")),
+                        F.count_if(word).alias("words"))
+    every_block = F.sequence(*(F.lit(k).cast("long") for k in (0, blocks - 1)))
+    totals = totals.select(F.explode(every_block).alias("block"), "*").selectExpr(
+        "block", f"""inline(array(
+            named_struct('key', {_TOTALS}L, 'target', target, 'every', every),
+            named_struct('key', {_VOCABULARY}L, 'target', words, 'every', words)))""")
+    known = summed.where("target > 0 or every > 1").select("block", "key", "target", "every").unionByName(totals)
+    return texts.cogroup(known.groupBy("block")).applyInPandas(_scored, _SCORES).select(
+        F.when(F.col("known"), F.col("id")).alias("doc_id"), "n_words", "target_loss", "background_loss",
+        (F.col("target_loss") - F.col("background_loss")).alias("difference"))

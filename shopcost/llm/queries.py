@@ -107,7 +107,7 @@ def domain_score(spark: SparkSession, folder: str) -> DataFrame:
     """How much nearer each document is to those labelled as good than to all documents."""
     docs = _table(spark, folder, "documents")
     good = _table(spark, folder, "labels").where("quality = 1")
-    return domain.score(docs, domain.fit(docs, good))
+    return domain.score(docs, good)
 
 
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,9 @@ import base64
 import gzip
 import hashlib
 import random
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -66,19 +69,41 @@ def test_few_or_one_sided_labels_keep_clean_documents(spark, scratch):
 def test_texts_like_the_target_have_the_smaller_difference(spark):
     rng = random.Random(6)
     rows = [(k, sentence(rng, ["spline", "lathe"] * 20 if k % 3 == 0 else [])) for k in range(600)]
-    docs = spark.createDataFrame(rows + [(9000, None), (9001, " ")], "doc_id long, text string")
-    target = docs.where("doc_id % 3 = 0 and doc_id < 300").select("doc_id")
-    models = domain_score.fit(docs, target)
-    found = {r.doc_id: r for r in domain_score.score(docs, models).collect()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in domain_score.score(
+        docs, docs.where("doc_id % 3 = 0 and doc_id < 300").select("doc_id")).collect()}
     near, far = (np.array([found[k].difference for k in range(300, 600) if (k % 3 == 0) == same])
                  for same in (True, False))
     assert (near[:, None] < far).mean() > 0.95
-    assert found[9000].n_words == found[9001].difference == 0
-    for k in (0, 1):  # the words that may follow a known one have probabilities that sum to 1
-        first = 1
-        seen = {int(x) & ((1 << 20) - 1): p for x, p in zip(models.pairs, models.pair[k]) if x >> 20 == first}
-        total = sum(np.exp(seen.get(w, models.backoff[k][first] + models.word[k][w])) for w in range(models.word.shape[1]))
-        assert abs(total - 1) < 1e-3
+
+
+def losses_by_hand(texts, chosen):
+    """Loss per word of each text under a pair model of the chosen texts, from plain dictionaries."""
+    rows = [["", *re.findall(r"\w+", (t or "").lower()), ""] for t in texts]
+    model = [r for r, c in zip(rows, chosen, strict=True) if c and len(r) > 2]
+    words = Counter(w for r in model for w in r[1:])
+    pairs = Counter(p for r in model for p in pairwise(r))
+    size = sum(words.values()) + len({w for r in rows if len(r) > 2 for w in r})
+    prior = domain_score.PRIOR
+    return [-np.mean([np.log((pairs[v, w] + prior * (words[w] + 1) / size) / (words[v] + prior))
+                      for v, w in pairwise(r)]) if len(r) > 2 else 0.0 for r in rows]
+
+
+def test_domain_losses_match_plain_counts_in_one_and_many_blocks(spark, monkeypatch):
+    rng = random.Random(16)
+    texts = [sentence(rng, [f"rare{k}"], rng.randrange(1, 60)) for k in range(200)] + [None, "", " ?!", "Alone", "alone"]
+    ids = [None if k % 50 == 7 else k // 2 if k < 20 else k for k in range(len(texts))]  # some repeat or lack
+    docs = spark.createDataFrame(list(zip(ids, texts, texts, strict=True)), "doc_id long, text string, block string")
+    for block, listed in ((1 << 23, range(0, 90, 3)), (500, range(0, 90, 3)), (500, [])):
+        monkeypatch.setattr(domain_score, "BLOCK", block)
+        targets = spark.createDataFrame([(k,) for k in [*listed, *listed, None, 9999]], "doc_id long")
+        found = domain_score.score(docs, targets).collect()
+        chosen = [k is not None and k in listed for k in ids]
+        expected = sorted((-1 if k is None else k, round(t, 9), round(e, 9)) for k, t, e in zip(
+            ids, losses_by_hand(texts, chosen), losses_by_hand(texts, [True] * len(texts)), strict=True))
+        got = sorted((-1 if r.doc_id is None else r.doc_id, round(r.target_loss, 9), round(r.background_loss, 9))
+                     for r in found)
+        assert np.allclose(got, expected, atol=1e-8)
 
 
 def test_notices_with_and_without_errors(spark):
