@@ -38,6 +38,9 @@ ROWS_AT_ONCE = 50_000
 #: Places in the bitmap of frequent phrases (32 MB), each shared by phrases with equal hashes.
 PLACES = 1 << 28
 
+#: Parts in which the phrases of a language are ranked first; only the best of each are ranked together.
+PARTS = 64
+
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + b"\t" + _ENDS,
                          bytes(range(97, 123)) + b" " + b"\n" * len(_ENDS))
@@ -261,8 +264,10 @@ def collocations(docs: DataFrame, least: int = 10, longest: int = 3, covered: in
         F.count_if("after").alias("right_extensions"))
     kept = scored.join(longer, ["lang", "phrase"], "left").where(
         F.coalesce(100 * F.col("most") < covered * F.col("a"), F.lit(True)))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = kept.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    ranked = kept.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
     total = counted.where("words = 0").select("lang", F.col("n").alias("n"))
     return ranked.join(total, "lang").select(
         "lang", "rank", "phrase", "a", "l", "r", "n", "score",
