@@ -5,11 +5,11 @@ random lines; on each sorted line, the vectors in a window centred on a query co
 Pairs that collide on enough lines are verified by their cosine in double precision. The least
 count follows from the wanted recall: at the threshold, a pair passes with ``RECALL`` probability.
 
-Equal vectors are merged first. A label with more vectors than ``CELL`` is divided into cells of
-further projections, several times over, so that a pair shares some cell with the same
-probability; the first cell that both share owns the pair. Large cells are dealt out as pairs of
-blocks, so no task holds more than two blocks, and tasks return counts and links that connect
-their vectors, never all pairs.
+Equal vectors are merged first. All vectors of a label are compared with each other, so whether a
+pair is found depends on its two vectors only, however many others there are. Each label is dealt
+out as pairs of cells of at most ``CELL`` vectors; no task holds more than two cells, and it returns
+counts and links that connect their vectors, never all pairs. The work grows with the square of a
+label's distinct vectors.
 """
 
 from __future__ import annotations
@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopcost.llm.components import components
-from shopcost.llm.words import mixed
 from shopcost.session import shared_dir
 
 LINES, WINDOW, RECALL = 64, 0.2, 0.999
-CELL, CELL_WIDTH = 16_384, 1.5
-BLOCK = 2048
+#: Vectors that travel together, and those of them that are compared at once
+CELL, BLOCK = 16_384, 2048
+#: A label has so many cells at least, unless these would be smaller than a block
+CELLS = 8
 
 
 def _within(distance: float, window: float) -> float:
@@ -47,16 +48,6 @@ def least_count(threshold: float) -> int:
     return LINES
 
 
-def cells(largest: int, threshold: float) -> tuple[int, int]:
-    """How many projections make a cell, and how many times the vectors are divided."""
-    if largest <= CELL:
-        return 0, 1
-    # Unrelated vectors share a cell on one line with a probability of about 0.4
-    depth = max(5, math.ceil(math.log(largest / CELL) / math.log(2.5)))
-    near = 1 - math.sqrt(2 - 2 * threshold) * math.sqrt(2 / math.pi) / CELL_WIDTH
-    return depth, math.ceil(math.log(1 - RECALL) / math.log(1 - near ** depth))
-
-
 def unit(vectors: list) -> np.ndarray:
     x = np.array([np.asarray(v, np.float64) for v in vectors])
     x /= np.abs(x).max(axis=1, keepdims=True)
@@ -86,27 +77,28 @@ def links(queries: np.ndarray, others: np.ndarray, threshold: float
         yield q, near[others[near] @ queries[q] >= threshold]
 
 
-def compared(ids: np.ndarray, copies: np.ndarray, x: np.ndarray, codes: np.ndarray, turn: int,
-             split: int, threshold: float) -> Iterator[tuple[int, int, int]]:
+def compared(ids: np.ndarray, copies: np.ndarray, x: np.ndarray, split: int, threshold: float
+             ) -> Iterator[tuple[int, int, int]]:
     """(vector, number of vectors linked here, a vector it is connected with) of one task.
 
-    Vectors from ``split`` on are a second block, compared only with the first; 0 means that
-    there is one block, compared with itself. ``codes`` holds the cells of each vector, of which
-    number ``turn`` is this one.
+    Vectors from ``split`` on are a second cell, compared only with the first; 0 means that
+    there is one cell, compared with itself.
     """
     n = len(ids)
     count, group = np.zeros(n, np.int64), np.arange(n)
     end = split or n
-    for q, near in links(x[:end], x[split:], threshold):
-        near = near + split
-        near = near[(near != q) & ~(codes[near, :turn] == codes[q, :turn]).any(axis=1)]
-        if len(near):
-            count[q] += copies[near].sum()
-            if split:
-                count[near] += copies[q]
-            met = np.unique(np.append(group[near], group[q]))
-            if len(met) > 1:
-                group[np.isin(group, met)] = met[0]
+    for a in range(0, end, BLOCK):
+        for b in range(split, n, BLOCK):
+            for q, near in links(x[a:min(a + BLOCK, end)], x[b:b + BLOCK], threshold):
+                q, near = q + a, near + b
+                near = near[near != q]
+                if len(near):
+                    count[q] += copies[near].sum()
+                    if split:
+                        count[near] += copies[q]
+                    met = np.unique(np.append(group[near], group[q]))
+                    if len(met) > 1:
+                        group[np.isin(group, met)] = met[0]
     for k in np.flatnonzero(count):
         yield int(ids[k]), int(count[k]), int(ids[group[k]])
 
@@ -130,33 +122,15 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     vectors = vectors.select("vec_id", "label", "embedding", F.coalesce(fit, F.lit(False)).alias("fit"))
     distinct = vectors.where("fit and vec_id is not null").groupBy("label", "embedding").agg(
         F.min("vec_id").alias("one"), F.count("*").alias("copies")).checkpoint()
-    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    depth, times = cells(largest, threshold)
-
-    def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            codes = np.zeros((len(batch), times), np.int64)
-            sizes = batch["embedding"].map(len).to_numpy()
-            for size in np.unique(sizes) if depth else []:
-                at = np.flatnonzero(sizes == size)
-                along = unit(list(batch["embedding"].iloc[at])) @ _lines(size, depth * times, 2)
-                steps = np.floor(along / CELL_WIDTH + np.random.default_rng(3).random(depth * times))
-                steps = mixed(steps.astype(np.int64).view(np.uint64) * np.uint64(2 * 1_000_003 + 1)
-                              + np.arange(depth * times, dtype=np.uint64))
-                codes[at] = steps.reshape(-1, times, depth).sum(axis=2).view(np.int64)
-            yield batch.assign(codes=list(codes))
-
-    placed = distinct.mapInPandas(
-        coded, ", ".join(f"{c} {t}" for c, t in distinct.dtypes) + ", codes array<long>")
-    celled = placed.select("*", F.posexplode("codes").alias("turn", "code")).withColumn(
-        "cell", F.xxhash64("label", F.size("embedding"), "turn", "code"))
-    sizes = celled.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1").select(
-        "cell", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    tasks = (celled.join(sizes, "cell")
-             .withColumn("mine", F.pmod(F.xxhash64("one"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("one", "copies", "embedding", "codes", "turn",
-                     F.xxhash64("cell", F.least("mine", "other"), F.greatest("mine", "other")).alias("task"),
+    celled = distinct.withColumn("set", F.xxhash64("label", F.size("embedding")))
+    most = F.greatest(F.ceil(F.col("n") / CELL), F.least(F.ceil(F.col("n") / BLOCK), F.lit(CELLS)))
+    sizes = celled.groupBy("set").agg(F.count("*").alias("n")).where("n > 1").select(
+        "set", most.cast("int").alias("cells"))
+    tasks = (celled.join(sizes, "set")
+             .withColumn("mine", F.pmod(F.xxhash64("one"), F.col("cells")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1)))
+             .select("one", "copies", "embedding",
+                     F.xxhash64("set", F.least("mine", "other"), F.greatest("mine", "other")).alias("task"),
                      (F.col("mine") > F.col("other")).alias("later"),
                      (F.col("mine") != F.col("other")).alias("two")))
 
@@ -168,7 +142,7 @@ def linked_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
                 return pd.DataFrame({"one": [], "links": [], "root": []}, dtype="int64")
             return pd.DataFrame(
                 compared(rows["one"].to_numpy(), rows["copies"].to_numpy(), unit(list(rows["embedding"])),
-                         np.stack(rows["codes"].to_list()), int(rows["turn"].iloc[0]), split, threshold),
+                         split, threshold),
                 columns=["one", "links", "root"], dtype="int64")
 
         open_parts: list[pd.DataFrame] = []

@@ -143,6 +143,18 @@ def test_vectors_match_brute_force_in_blocks_and_cells(spark, monkeypatch):
         assert (found["component_id"].to_numpy()[:600] <= np.arange(600)).all()
 
 
+def test_vector_links_do_not_depend_on_how_many_vectors_there_are(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    x = np.repeat(rng.standard_normal((300, 32)), 2, axis=0) + 0.25 * rng.standard_normal((600, 32))
+    vectors = spark.createDataFrame([(k, [float(v) for v in row], 0) for k, row in enumerate(x)],
+                                    "vec_id long, embedding array<double>, label int")
+    found = []
+    for cell in (16_384, 40):
+        monkeypatch.setattr(vector_links, "CELL", cell)
+        found.append(sorted(vector_links.linked_vectors(vectors).collect()))
+    assert found[0] == found[1] and sum(r.n_links for r in found[0]) > 300
+
+
 def test_archives_round_trip_and_salvage(spark, scratch):
     long = "<p>" + "text " * 400
     pages = [(1, "http://a/ b", long), (2, None, long), (3, "http://c", None), (4, "http://d", "short"), (5, "", "short"), (6, "http://é", long)]
