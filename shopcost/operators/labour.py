@@ -151,10 +151,35 @@ def program_parts(nest: DataFrame, routing: DataFrame, code: str = LASER_CODE) -
         floor_quantity("nest_qty").alias("q"), "split_total")
 
 
+#: Runs of one program that are joined with its parts in one task
+RUNS_AT_ONCE = 20_000
+
+
+def _in_pieces(jobs: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both with ``piece``, which divides the runs of busy programs and repeats their parts for each."""
+    busy = F.broadcast(jobs.groupBy(F.col("program_id").alias("busy")).agg(
+        F.ceil(F.count("*") / RUNS_AT_ONCE).cast("int").alias("pieces")).where("pieces > 1"))
+    pieces = F.coalesce("pieces", F.lit(1))
+    jobs = jobs.join(busy, jobs["program_id"].eqNullSafe(busy["busy"]), "left").withColumn(
+        "piece", F.pmod(F.xxhash64("log_id", "start_ts"), pieces).cast("int"))
+    parts = parts.join(busy, parts["pp_program"].eqNullSafe(busy["busy"]), "left").withColumn(
+        "piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return jobs.drop("busy", "pieces"), parts.drop("busy", "pieces")
+
+
 def _attach_program_parts(jobs: DataFrame, parts: DataFrame) -> DataFrame:
-    """Left join on program (null-safe), then the 'None' label and the default shares."""
-    joined = jobs.join(parts, jobs["program_id"].eqNullSafe(parts["pp_program"]), "left")
-    joined = _label_unattributed(joined.drop("pp_program"))
+    """Left join on program (null-safe), then the 'None' label and the default shares.
+
+    Each program has many parts, so rows are dealt to all shuffle partitions: adaptive execution
+    would merge partitions by the size before the join, and tasks would grow with the logs.
+    """
+    if "piece" not in jobs.columns:
+        jobs, parts = jobs.withColumn("piece", F.lit(0)), parts.withColumn("piece", F.lit(0))
+    at = F.struct(F.col("program_id"), F.col("piece"))
+    n = int(jobs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    jobs = jobs.withColumn("at", at).repartition(n, "at")
+    parts = parts.withColumn("at", F.struct(F.col("pp_program").alias("program_id"), F.col("piece"))).drop("piece")
+    joined = _label_unattributed(jobs.join(parts, "at", "left").drop("pp_program", "at", "piece"))
     return joined.withColumns({"q": F.coalesce(F.col("q"), F.lit(1)).cast("bigint"),
                                "split_total": F.coalesce(F.col("split_total"), F.lit(1))})
 
@@ -203,7 +228,7 @@ def costed(facts: DataFrame, kept: DataFrame, wages: DataFrame, process: str,
 def laser_paired_rows(kept: DataFrame, nest: DataFrame, routing: DataFrame, wages: DataFrame,
                       process: str = LASER) -> DataFrame:
     """One row per run, nest line and product edge, with its time share and cost."""
-    joined = _attach_program_parts(kept, program_parts(nest, routing))
+    joined = _attach_program_parts(*_in_pieces(kept, program_parts(nest, routing)))
     joined = joined.withColumn("allocated_s",
                                F.col("duration_s") * F.col("q") / F.col("split_total"))
     joined = with_week_values(joined, week_totals(kept), week_pool(wages, process))
