@@ -456,14 +456,15 @@ def labour_costed_facts(laser_kept, bending_kept, welding_productive, nest, rout
 
 
 def weekly_unit_costs(facts: dict[str, DataFrame]) -> DataFrame:
-    """Per (week, process, part, product) unit labour cost; the weekly cost history rows."""
-    frames = [f.withColumn("process", F.lit(p)) for p, f in facts.items()]
-    rows = frames[0]
-    for f in frames[1:]:
-        rows = rows.unionByName(f)
-    rows = rows.filter(F.col("part_no").isNotNull() & F.col("parent_no").isNotNull())
-    return unit_costs(rows, ["week_no", "process", "part_no", "parent_no"]).select(
-        "week_no", "process", "part_no", "parent_no", "qty", "allocated_cost", "unit_cost")
+    """Per (week, process, part, product) unit labour cost; the weekly cost history rows.
+
+    Each process's facts hold one row per week, part and product, so nothing is added up again.
+    """
+    attributed = F.col("part_no").isNotNull() & F.col("parent_no").isNotNull()
+    return stack([f.filter(attributed).select(
+        "week_no", F.lit(p).alias("process"), "part_no", "parent_no", F.col("qty").cast("bigint").alias("qty"),
+        F.coalesce("cost", F.lit(0.0)).alias("allocated_cost")) for p, f in facts.items()]).withColumn(
+        "unit_cost", F.try_divide("allocated_cost", "qty"))
 
 
 def stack(frames: list[DataFrame]) -> DataFrame:

@@ -112,22 +112,22 @@ def unattributed_laser_cost(program_facts: DataFrame) -> DataFrame:
 
 def product_cost_by_week(weekly: DataFrame, routing: DataFrame, codes: dict[str, str]
                          ) -> DataFrame:
-    """Labour per product unit per week: parts extended by their edges, welding as is."""
-    frames = []
-    for process, code in codes.items():
-        rows = weekly.filter(F.col("process") == process)
-        edges = routing_edges(routing, code)
-        cond = (rows["part_no"].eqNullSafe(edges["edge_part"])
-                & rows["parent_no"].eqNullSafe(edges["edge_parent"]))
-        frames.append(rows.join(edges, cond, "left")
-                      .select("week_no", "process", "parent_no",
-                              extend("unit_cost", "required_qty").alias("value")))
-    others = weekly.filter(~F.col("process").isin(*codes.keys())) \
-        .select("week_no", "process", "parent_no", F.col("unit_cost").alias("value"))
-    frames.append(others)
-    return (stack(frames).groupBy("week_no", "parent_no")
+    """Labour per product unit per week: parts extended by their edges, welding as is.
+
+    A cost is linear in the required parts, so edges are first added up per part and product, and
+    one join serves all processes. Rows of ``weekly`` have a part and a product.
+    """
+    needed = stack([routing_edges(routing, code).select(
+        F.lit(process).alias("process"), F.col("edge_part").alias("part_no"),
+        F.col("edge_parent").alias("parent_no"), extend(F.lit(1), "required_qty").alias("needed"))
+        for process, code in codes.items()])
+    keys = ["process", "part_no", "parent_no"]
+    needed = needed.groupBy(*keys).agg(F.sum("needed").alias("needed"))
+    n = int(weekly.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = weekly.select("week_no", *keys, "unit_cost").repartition(n, *keys).join(needed, keys, "left")
+    return (rows.groupBy("week_no", "parent_no")
             .agg(F.count_distinct("process").alias("processes"),
-                 sum0("value").alias("labour_cost")))
+                 sum0(F.col("unit_cost") * F.coalesce("needed", F.lit(1))).alias("labour_cost")))
 
 
 def welding_parents_without_std_time(productive: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from shopcost.operators import labour as lb
+from shopcost.operators import reports as rp
 
 
 def plan(df) -> str:
@@ -25,3 +26,15 @@ def test_runs_of_a_busy_program_are_joined_in_pieces(spark, monkeypatch):
     assert sorted((r.log_id, r.part_no, r.qty, r.allocated_s, r.allocated_cost) for r in rows) == sorted(
         [(k, part, q, 2.0 * q, 2.0 * q) for k in range(100) for part, q in (("A-1", 1), ("B-1", 2))]
         + [(k, "None", 1, 6.0, 6.0) for k in range(100, 103)])
+
+
+def test_weekly_product_cost_adds_up_edges_in_one_join(spark):
+    weekly = spark.createDataFrame(
+        [(1, "laser", "A-1", "A", 2.0), (1, "bending", "A-1", "A", 3.0), (1, "welding", "A", "A", 5.0), (2, "laser", "B-1", "B", None)],
+        "week_no int, process string, part_no string, parent_no string, unit_cost double")
+    routing = spark.createDataFrame(
+        [("A-1", "A", 4, "MB"), ("A-1", "A", 0, "MB"), ("A-1", "A", None, "MC")],
+        "part_no string, parent_no string, required_qty long, process_code string")
+    costs = rp.product_cost_by_week(weekly, routing, {"laser": "MB", "bending": "MC"})
+    assert sorted(map(tuple, costs.collect())) == [(1, "A", 3, 18.0), (2, "B", 1, 0.0)]
+    assert plan(costs).count("Join ") == 1
