@@ -125,8 +125,9 @@ def key_matches(spark: SparkSession, folder: str) -> DataFrame:
         known = read_table(spark, folder, master).select(F.col(master_column).alias("match")).distinct()
         items = read_table(spark, folder, table).groupBy(F.col(column).alias("item")).agg(
             F.count("*").alias("uses"))
-        items = items.join(known, items["item"] == known["match"], "left_anti").withColumn(
-            "key", F.translate("item", _WRITTEN, _MEANT)).where("key != ''")
+        # Spark would move an anti join below the count and sort every log row for it
+        items = items.join(known, items["item"] == known["match"], "left").where("match is null").drop(
+            "match").withColumn("key", F.translate("item", _WRITTEN, _MEANT)).where("key != ''")
         frames.append(items.join(known.withColumn("key", F.translate("match", _WRITTEN, _MEANT)), "key")
                       .select(F.lit(source).alias("source"), "item", "match", "uses"))
     return lb.stack(frames)

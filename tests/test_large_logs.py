@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from shopcost.operators import labour as lb
 from shopcost.operators import reports as rp
+from shopcost.plans import reviews
+from shopcost.sources.tables import SCHEMAS
 
 
 def plan(df) -> str:
@@ -38,3 +40,17 @@ def test_weekly_product_cost_adds_up_edges_in_one_join(spark):
     costs = rp.product_cost_by_week(weekly, routing, {"laser": "MB", "bending": "MC"})
     assert sorted(map(tuple, costs.collect())) == [(1, "A", 3, 18.0), (2, "B", 1, 0.0)]
     assert plan(costs).count("Join ") == 1
+
+
+def test_misspelt_keys_count_log_rows_before_any_join(spark, scratch):
+    tables = {"laser_jobs": "program_id", "bending_jobs": "part_no", "welding_jobs": "parent_no",
+              "nest_lines": "program_id", "material_bom": "parent_no"}
+    for table, column in tables.items():
+        misspelt = table.endswith("jobs")
+        empty = spark.createDataFrame([], SCHEMAS[table])
+        row = spark.createDataFrame([("a 1" if misspelt else "A-1",)] * 2 + [("A-1",)], f"{column} string")
+        empty.unionByName(row, allowMissingColumns=True).write.parquet(f"{scratch}/{table}.parquet")
+    spark.createDataFrame([("A-1", "A-1", 1, "MB")], SCHEMAS["routing_bom"]).write.parquet(f"{scratch}/routing_bom.parquet")
+    found = reviews.key_matches(spark, scratch)
+    assert sorted(map(tuple, found.collect())) == [(p, "a 1", "A-1", 2) for p in ("bending", "laser", "welding")]
+    assert "LeftAnti" not in plan(found)
