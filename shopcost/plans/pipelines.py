@@ -84,12 +84,12 @@ def with_repeats(rows: DataFrame) -> DataFrame:
     Missing values count as equal. Only rows that occur more than once are joined back, one entry
     for each, so a row repeated very often is neither gathered in one task nor paired with itself.
     """
-    alike = F.struct(*REPEAT_KEYS)
-    first = rows.groupBy(alike.alias("alike")).agg(
+    first = rows.groupBy(F.struct(*REPEAT_KEYS).alias("alike")).agg(
         F.min("log_id").alias("first_id"), F.max("log_id").alias("last_id")).where("first_id < last_id")
-    return (rows.withColumn("alike", alike).join(first.select("alike", "first_id"), "alike", "left")
+    # The key is made from the columns in the condition, as a column of its own would double each shuffled row
+    return (rows.join(first, F.struct(*[rows[c] for c in REPEAT_KEYS]) == first["alike"], "left")
             .withColumn("repeat", F.coalesce(F.col("log_id") > F.col("first_id"), F.lit(False)))
-            .drop("alike", "first_id"))
+            .drop("alike", "first_id", "last_id"))
 
 
 def all_reasons() -> Column:

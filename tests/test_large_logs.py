@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shopcost.operators import labour as lb
 from shopcost.operators import reports as rp
-from shopcost.plans import reviews
+from shopcost.plans import pipelines, reviews
 from shopcost.sources.tables import SCHEMAS
 
 
@@ -54,3 +54,12 @@ def test_misspelt_keys_count_log_rows_before_any_join(spark, scratch):
     found = reviews.key_matches(spark, scratch)
     assert sorted(map(tuple, found.collect())) == [(p, "a 1", "A-1", 2) for p in ("bending", "laser", "welding")]
     assert "LeftAnti" not in plan(found)
+
+
+def test_repeats_are_found_without_doubling_the_rows(spark):
+    rows = spark.createDataFrame(
+        [("laser", k, "m", None if k < 3 else "p", None, None, k // 5, None) for k in range(6)],
+        "process string, log_id long, station string, item string, start_ts timestamp_ntz, end_ts timestamp_ntz, done_qty long, other_qty long")
+    judged = pipelines.with_repeats(rows)
+    assert {r.log_id for r in judged.where("repeat").collect()} == {1, 2, 4} and judged.columns == [*rows.columns, "repeat"]
+    assert plan(judged).count("AS alike") == 1
