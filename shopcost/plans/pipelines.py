@@ -78,18 +78,28 @@ def with_reasons(rows: DataFrame, known: DataFrame, rng: DateRange = REPORTING_Y
     return rows.select(*joblogs.STORE_COLUMNS, F.filter(reasons, lambda r: r.isNotNull()).alias("reasons"))
 
 
+def _alike(rows: DataFrame) -> tuple[Column, Column]:
+    """96 bits of hashes that only rows alike share, which travel in place of all their columns.
+
+    Hashes skip nulls, so each value goes with the number of its column.
+    """
+    values = [F.struct(F.lit(k), rows[c]) for k, c in enumerate(REPEAT_KEYS)]
+    return F.xxhash64(*values), F.hash(*values)
+
+
 def with_repeats(rows: DataFrame) -> DataFrame:
     """``rows`` with ``repeat``: whether a row with a smaller log_id equals it in all else.
 
     Missing values count as equal. Only rows that occur more than once are joined back, one entry
     for each, so a row repeated very often is neither gathered in one task nor paired with itself.
     """
-    first = rows.groupBy(F.struct(*REPEAT_KEYS).alias("alike")).agg(
+    long_hash, short_hash = _alike(rows)
+    first = rows.groupBy(long_hash.alias("alike"), short_hash.alias("too")).agg(
         F.min("log_id").alias("first_id"), F.max("log_id").alias("last_id")).where("first_id < last_id")
-    # The key is made from the columns in the condition, as a column of its own would double each shuffled row
-    return (rows.join(first, F.struct(*[rows[c] for c in REPEAT_KEYS]) == first["alike"], "left")
+    # The hashes are made in the condition, as columns of their own would widen each shuffled row
+    return (rows.join(first, (long_hash == first["alike"]) & (short_hash == first["too"]), "left")
             .withColumn("repeat", F.coalesce(F.col("log_id") > F.col("first_id"), F.lit(False)))
-            .drop("alike", "first_id", "last_id"))
+            .drop("alike", "too", "first_id", "last_id"))
 
 
 def all_reasons() -> Column:

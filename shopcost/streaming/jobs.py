@@ -196,7 +196,8 @@ def stream_job_validation(spark: SparkSession, folder: str, out: str | None = No
         (judged.select(*joblogs.STORE_COLUMNS, F.explode(pipelines.all_reasons()).alias("reason"))
          .write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}"))
         (judged.where("new and not repeat").select(*joblogs.STORE_COLUMNS, "week")
-         .write.mode("overwrite").partitionBy("week").parquet(f"{first_seen}/batch={batch_id}"))
+         .write.mode("overwrite").option("compression", "zstd").partitionBy("week")
+         .parquet(f"{first_seen}/batch={batch_id}"))
         judged.unpersist()
         batch.unpersist()
 

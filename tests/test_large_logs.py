@@ -63,3 +63,15 @@ def test_repeats_are_found_without_doubling_the_rows(spark):
     judged = pipelines.with_repeats(rows)
     assert {r.log_id for r in judged.where("repeat").collect()} == {1, 2, 4} and judged.columns == [*rows.columns, "repeat"]
     assert plan(judged).count("AS alike") == 1
+
+
+def test_repeats_are_counted_by_hashes_instead_of_whole_rows(spark):
+    """Missing values count as equal to each other, but not to empty text or to those of another column."""
+    values = [("m", None), (None, "m"), ("", None), (None, None), ("m", None), (None, "")]
+    rows = spark.createDataFrame(
+        [("laser", k, station, item, None, None, None, k // 6) for k, (station, item) in enumerate(values)],
+        "process string, log_id long, station string, item string, start_ts timestamp_ntz, end_ts timestamp_ntz, done_qty long, other_qty long")
+    judged = pipelines.with_repeats(rows)
+    assert [r.log_id for r in judged.where("repeat").collect()] == [4]
+    grouped = judged.select("repeat")._jdf.queryExecution().analyzed().toString().split("Aggregate [")[1].split("]")[0]
+    assert "xxhash64" in grouped
