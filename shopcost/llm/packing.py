@@ -17,8 +17,9 @@ import sys
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 
-import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -26,11 +27,12 @@ from pyspark.sql import DataFrame
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 
+#: Pieces that a task returns at once, of up to 4 KB each with the usual window.
+AT_ONCE = 2_000
+
 #: How byte-level BPE splits a text before merging.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-_DOUBLE_SPACE = re.compile(r"\s\s")
-
 #: White space too long for the pattern, which tries each way to end it. All but its last character is one chunk.
 _LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
@@ -52,26 +54,13 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
 
 
 class Encoder:
-    """Text to little-endian 32-bit token ids, with a bounded cache of chunks seen before.
-
-    No token crosses a single space, so a text without double white space is the sum of its
-    space-separated chunks, most of which repeat.
-    """
+    """Text to little-endian 32-bit token ids. It remembers no texts, so its size stays the same."""
 
-    def __init__(self, vocabulary: dict[bytes, int], cache: int = 1_000_000):
+    def __init__(self, vocabulary: dict[bytes, int]):
         self.bpe = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=vocabulary,
                                      special_tokens={})
 
-        class Chunks(dict):
-            def __missing__(chunks, chunk: str) -> bytes:
-                if len(chunks) >= cache:
-                    chunks.clear()
-                ids = chunks[chunk] = self.encode_whole(" " + chunk)
-                return ids
-
-        self.chunks = Chunks()
-
-    def encode_whole(self, text: str) -> bytes:
+    def __call__(self, text: str) -> bytes:
         ids, start = array("I"), 0
         for space in _LONG_SPACE.finditer(text):
             end = space.end() - (space.end() < len(text))
@@ -83,12 +72,6 @@ class Encoder:
             ids.byteswap()
         return ids.tobytes()
 
-    def __call__(self, text: str) -> bytes:
-        if _DOUBLE_SPACE.search(text):
-            return self.encode_whole(text)
-        first, *rest = text.split(" ")
-        return self.encode_whole(first) + b"".join(map(self.chunks.__getitem__, rest))
-
 
 @lru_cache(maxsize=1)
 def _encoder(items: tuple) -> Encoder:
@@ -179,14 +162,14 @@ def pack(docs: DataFrame, vocabulary: dict[bytes, int], window: int = 1024, end_
     session = docs.sparkSession
     shared = session.sparkContext.broadcast(tuple(vocabulary.items()))
     end = end_id.to_bytes(4, "little")
+    names = [c.split()[0] for c in PIECES.split(", ")]
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         encode: Callable[[str], bytes] = _encoder(shared.value)
         last = TaskContext.get().partitionId() << 36
         rests: list[tuple] = []
-        rows: list[tuple] = []
 
-        def placed() -> None:
+        def placed() -> Iterator[tuple]:
             nonlocal last
             lengths = [len(ids) // 4 for _, _, ids, _ in rests]
             for items in best_fit_decreasing(lengths, window):
@@ -194,35 +177,31 @@ def pack(docs: DataFrame, vocabulary: dict[bytes, int], window: int = 1024, end_
                     last, offset = last + 1, 0
                     for item, start, n in sequence:
                         doc, before, ids, total = rests[item]
-                        rows.append((doc, before + start, n, ids[4 * start:4 * (start + n)],
-                                     total, last, offset))
+                        yield (doc, before + start, n, ids[4 * start:4 * (start + n)], total, last,
+                               offset)
                         offset += n
             rests.clear()
 
-        def ready() -> pd.DataFrame:
-            frame = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens",
-                                                "sequence_id", "offset"])
-            rows.clear()
-            return frame.astype({"doc_id": "Int64"})
-
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                doc = None if pd.isna(doc) else int(doc)
-                ids = encode(text or "") + end
+                doc, ids = doc.as_py(), encode(text.as_py() or "") + end
                 total = len(ids) // 4
                 full = total - total % window
                 for start in range(0, full, window):
                     last += 1
-                    rows.append((doc, start, window, ids[4 * start:4 * (start + window)], total,
-                                 last, 0))
+                    yield doc, start, window, ids[4 * start:4 * (start + window)], total, last, 0
                 if full < total:
                     rests.append((doc, full, ids[4 * full:], total))
                 if len(rests) >= block:
-                    placed()
-                if len(rows) >= 5_000:
-                    yield ready()
-        placed()
-        yield ready()
+                    yield from placed()
+        yield from placed()
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = pieces(batches)
+        while rows := list(islice(found, AT_ONCE)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.binary() if name == "ids" else pa.int64())
+                 for name, c in zip(names, zip(*rows, strict=True), strict=True)], names=names)
 
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"]).mapInPandas(
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"]).mapInArrow(
         packed, PIECES)

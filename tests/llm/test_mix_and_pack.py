@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -23,6 +24,17 @@ def test_long_white_space_gets_the_same_ids(tokenizer_file, text):
     assert np.frombuffer(ids, "<u4").tolist() == expected
 
 
+def test_memory_stays_the_same_over_many_different_words(tokenizer_file):
+    encode = packing.Encoder(packing.read_vocabulary(tokenizer_file))
+    tracemalloc.start()
+    try:
+        for k in range(0, 50_000, 500):
+            encode(" ".join(f"word{n}" for n in range(k, k + 500)))
+        assert tracemalloc.get_traced_memory()[0] < 1_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_pieces_hold_every_id_once(spark, tokenizer_file):
     rng = random.Random(3)
     odd = [None, "", " ", "  two  spaces \n\n and\tmore ", "don't <|endoftext|> stop", "é 漢字 🙂", "x " * 5000]
