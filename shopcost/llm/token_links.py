@@ -1,10 +1,9 @@
 """Which tokens of two tokenizers stand for the same bytes of a text.
 
 One tokenizer is byte-level BPE (a tokenizers file), the other BPE over characters that falls back
-to bytes (a sentencepiece model). Their own spans give the places where a token ends, as character
-and as byte offsets. These are exact except inside a character that several tokens share; there the
-decoded bytes of the tokens tell where each one ends. Places where tokens of both end cut a text
-into groups, and tokens of one group are linked.
+to bytes (a sentencepiece model). The decoded bytes of the tokens, which together are the text, tell
+where each one ends. Places where tokens of both end cut a text into groups, and tokens of one group
+are linked.
 
 No token of either tokenizer goes on after a single space between two words, so texts are encoded
 in chunks that begin at such spaces, and each worker remembers the chunks that it has seen.
@@ -52,13 +51,6 @@ class Chunk(NamedTuple):
     times: np.ndarray | None
 
 
-def _char_ends(text: str) -> np.ndarray:
-    """The byte offset of each character of ``text``, and of its end."""
-    code = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    size = 1 + (code >= 0x80).astype(np.int64) + (code >= 0x800) + (code >= 0x10000)
-    return np.concatenate([np.zeros(1, np.int64), np.cumsum(size)])
-
-
 def _links(a: np.ndarray, b: np.ndarray, first_a: np.ndarray, first_b: np.ndarray
            ) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of ids (first << 32 | second) of each group, and where each group's pairs begin."""
@@ -80,33 +72,26 @@ class Aligner:
         self.bytes_a = {k: token for token, k in read_vocabulary(byte_file).items()}
         size = self.pieces.get_piece_size()
         names = [self.pieces.id_to_piece(k) for k in range(size)]
-        self.is_byte = np.array([self.pieces.is_byte(k) for k in range(size)])
-        self.bytes_b = [bytes([int(n[3:5], 16)]) if self.is_byte[k] else n.replace("▁", " ").encode()
+        self.bytes_b = [bytes([int(n[3:5], 16)]) if self.pieces.is_byte(k) else n.replace("▁", " ").encode()
                         for k, n in enumerate(names)]
         self.length_a = np.zeros(max(self.bytes_a) + 1, np.int64)
         self.length_a[list(self.bytes_a)] = [len(t) for t in self.bytes_a.values()]
         self.length_b = np.array([len(t) for t in self.bytes_b])
+        self.names = list(map(str, range(max(len(self.length_a), size))))
         if any("▁" in n.lstrip("▁") for n in names):
             raise ValueError(f"{piece_file} has pieces that span words")
         self.seen: dict[str, Chunk | None] = {}
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """Ids and ends (bytes of a space and ``text``) of both; None if tokens don't give back the text."""
-        whole = " " + text
-        found = self.bytewise.encode(whole, add_special_tokens=False)
-        a, spans = np.array(found.ids, np.int64), np.array(found.offsets, np.int64).reshape(-1, 2)
-        parts = self.pieces.encode(text, return_type="proto").pieces
-        b = np.fromiter((p.id for p in parts), np.int64, len(parts))
-        ends_b = np.fromiter((p.end for p in parts), np.int64, len(parts)) + 1
-        raw = whole.encode()
-        if (b"".join(map(self.bytes_a.__getitem__, found.ids)) != raw
-                or b"".join(map(self.bytes_b.__getitem__, b.tolist())) != raw):
+        raw = (" " + text).encode()
+        ids_a = self.bytewise.encode(" " + text, add_special_tokens=False).ids
+        ids_b = self.pieces.encode(text)
+        if (b"".join(map(self.bytes_a.__getitem__, ids_a)) != raw
+                or b"".join(map(self.bytes_b.__getitem__, ids_b)) != raw):
             return None
-        ends_a = _char_ends(whole)[spans[:, 1]]
-        shared = np.append(spans[1:, 0] < spans[:-1, 1], False)  # the next token has a part of the character
-        ends_a = np.where(shared, np.cumsum(self.length_a[a]), ends_a)
-        ends_b = np.where(self.is_byte[b], np.cumsum(self.length_b[b]), ends_b)
-        return a, ends_a, b, ends_b
+        a, b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
+        return a, np.cumsum(self.length_a[a]), b, np.cumsum(self.length_b[b])
 
     def learn(self, chunks: list[str]) -> None:
         """Remember ``chunks``, which are encoded as one text."""
@@ -136,9 +121,10 @@ class Aligner:
         else:
             pairs, start = _links(a, b, first_a, first_b)
             bounds = [0, *last.tolist()]
-        names_a, names_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
+        names_a, names_b = [list(map(self.names.__getitem__, ids.tolist())) for ids in (a, b)]
         at_a, at_b = first_a.tolist(), first_b.tolist()
-        groups = [",".join(names_a[i:j]) + "|" + ",".join(names_b[k:m])
+        groups = [f"{names_a[i] if j - i == 1 else ','.join(names_a[i:j])}|"
+                  f"{names_b[k] if m - k == 1 else ','.join(names_b[k:m])}"
                   for i, j, k, m in zip(at_a, at_a[1:], at_b, at_b[1:], strict=False)]
         begin = 0
         for n, (chunk, end) in enumerate(zip(chunks, last.tolist(), strict=True)):
@@ -179,17 +165,17 @@ class Aligner:
             return None
         groups = ";".join([c.groups for c in found])
         n_a, n_groups = sum([c.n_a for c in found]), groups.count(";") + 1
-        pairs = np.frombuffer(b"".join([c.pairs for c in found if c.times is None]), np.int64)
-        times = np.ones(len(pairs), np.int64)
+        pairs = np.sort(np.frombuffer(b"".join([c.pairs for c in found if c.times is None]), np.int64))
+        first = np.flatnonzero(np.diff(pairs, prepend=-1))
+        pairs, times = pairs[first], np.diff(first, append=len(pairs))
         if rare := [c for c in found if c.times is not None]:
             pairs = np.concatenate([pairs, *[np.frombuffer(c.pairs, np.int64) for c in rare]])
-            times = np.concatenate([times, *[c.times for c in rare]])
-        order = np.argsort(pairs)
-        pairs, times = pairs[order], times[order]
-        first = np.flatnonzero(np.diff(pairs, prepend=-1))
-        times = np.add.reduceat(times, first)
+            order = np.argsort(pairs)
+            pairs, times = pairs[order], np.concatenate([times, *[c.times for c in rare]])[order]
+            first = np.flatnonzero(np.diff(pairs, prepend=-1))
+            pairs, times = pairs[first], np.add.reduceat(times, first)
         n_b = 2 * n_groups + groups.count(",") - n_a
-        return n_a, n_b, n_groups, int(times.sum()), groups, pairs[first], times
+        return n_a, n_b, n_groups, int(times.sum()), groups, pairs, times
 
 
 @lru_cache(maxsize=1)

@@ -93,6 +93,22 @@ def test_linked_tokens_match_a_walk_through_both_lists(spark):
             assert found[k].n_best == sum(n for p, n in row.items() if held[p] == most[p[0]])
 
 
+def test_ends_of_tokens_need_nothing_but_their_ids():
+    """Asking a tokenizer for spans takes longer than encoding."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    both = token_links.Aligner(*files)
+    plain = both.pieces
+
+    class OnlyIds:
+        def encode(self, text):
+            return plain.encode(text)
+
+    both.pieces = OnlyIds()
+    for text in ("naïve café", "𓀀𓀁 漢字", "two  spaces "):
+        _, ends_a, _, ends_b = both.tokens(text)
+        assert ends_a[-1] == ends_b[-1] == len(text.encode()) + 1
+
+
 def test_tokens_that_hardly_ever_end_together():
     files = [os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     both = token_links.Aligner(*files)
