@@ -18,7 +18,8 @@ def _hang(links: DataFrame, larger: bool) -> DataFrame:
     """One star step over links (a, b) with a > b."""
     seen = links
     if larger:
-        seen = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        seen = links.select(F.inline(F.array(
+            F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
     least = seen.groupBy("a").agg(F.least("a", F.min("b")).alias("root"))
     hung = seen.join(least, "a")
     if larger:

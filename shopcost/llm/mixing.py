@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopcost.session import shared_dir
+from shopcost.session import shared_dir, stored
 
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -80,9 +80,10 @@ def _drawn(rows: DataFrame, last: bool) -> DataFrame:
     The first one that doesn't fit ends this, unless it is the ``last`` time and brings the words
     nearer to the target.
     """
-    gaps = rows.groupBy("source", "wanted").agg(
+    columns = rows.columns
+    gaps = stored(rows.groupBy("source", "wanted").agg(
         F.sum(F.when(F.col("drawn"), F.col("size")).otherwise(0)).alias("got")).select(
-        F.col("source").alias("gap_source"), (F.col("wanted") - F.col("got")).alias("gap"))
+        F.col("source").alias("gap_source"), (F.col("wanted") - F.col("got")).alias("gap")))
     fits = F.col("size") <= (2 if last else 1) * F.col("gap")
     rows = rows.join(gaps, F.col("source").eqNullSafe(F.col("gap_source"))).withColumn(
         "open", ~F.col("drawn") & (F.col("size") > 0) & (F.col("gap") > 0) & fits)
@@ -90,8 +91,8 @@ def _drawn(rows: DataFrame, last: bool) -> DataFrame:
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = rows.where("open").groupBy("source", "range", "gap").agg(F.sum("size").alias("words")).withColumn(
         "before", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-    cuts = ranges.where("before <= gap and before + words > gap").select(
-        F.col("source").alias("cut_source"), F.col("range").alias("cut_range"), "before")
+    cuts = stored(ranges.where("before <= gap and before + words > gap").select(
+        F.col("source").alias("cut_source"), F.col("range").alias("cut_range"), "before"))
     marked = rows.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left")
 
     within = Window.partitionBy("source").orderBy("rank", "doc_id", "size", "row").rowsBetween(
@@ -99,10 +100,11 @@ def _drawn(rows: DataFrame, last: bool) -> DataFrame:
     at_cut = F.col("open") & F.coalesce(F.col("range") == F.col("cut_range"), F.lit(False))
     before = F.col("before") + F.coalesce(F.sum("size").over(within), F.lit(0))
     reach = F.col("size") / 2 if last else F.col("size")
-    whole = marked.where(~at_cut).withColumn("drawn", F.col("drawn") | (F.col("open") & F.coalesce(
-        F.col("range") < F.col("cut_range"), F.lit(True))))
-    return whole.unionByName(marked.where(at_cut).withColumn("drawn", before + reach <= F.col("gap"))).drop(
-        "gap_source", "gap", "open", "cut_source", "cut_range", "before").checkpoint()
+    fitted = stored(marked.where(at_cut).select(
+        F.col("row").alias("fitted_row"), (before + reach <= F.col("gap")).alias("fits"))).where("fits")
+    below = F.col("open") & F.coalesce(F.col("range") < F.col("cut_range"), F.lit(True))
+    return marked.join(fitted, F.col("row") == F.col("fitted_row"), "left").withColumn(
+        "drawn", F.col("drawn") | below | F.col("fitted_row").isNotNull()).select(*columns).checkpoint()
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
@@ -121,16 +123,16 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"),
                         F.monotonically_increasing_id().alias("row")).checkpoint()
     size = F.col("size").cast("double")
-    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum(size * size).alias("squares"),
-                                         F.max("size").alias("longest"))
-    targets = source_targets(totals, weights, share, most).join(
+    totals = stored(sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.sum(size * size).alias("squares"), F.max("size").alias("longest")))
+    targets = stored(source_targets(totals, weights, share, most).join(
         totals.select(F.col("source").alias("total_source"), "squares", "longest"),
         F.col("source").eqNullSafe(F.col("total_source"))).withColumn(
         "certain", F.when(F.col("source_size") > 0,
                           F.least(F.floor(F.col("target") / F.col("source_size")), F.lit(most)))
         .otherwise(0).cast("int")).withColumn(
         "wanted", F.col("target") - F.col("certain") * F.col("source_size")).withColumnRenamed(
-        "source", "target_source").drop("total_source").checkpoint()
+        "source", "target_source").drop("total_source"))
 
     # 52 bits of the hash, moved half a step so that u is never 0 or 1
     u = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 12) + 0.5) / float(1 << 52)

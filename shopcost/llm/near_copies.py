@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shopcost.llm.components import components
 from shopcost.llm.words import Tally, joined, lookup, mixed, word_hashes
-from shopcost.session import shared_dir
+from shopcost.session import shared_dir, stored
 
 SHINGLE = 5
 BANDS, ROWS = 12, 4
@@ -209,7 +209,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     # Buckets with the same members are compared once
     buckets = banded.groupBy("bucket").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("members")).where("n > 1")
-    buckets = buckets.groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
+    buckets = stored(buckets.groupBy("n", "members").agg(F.min("bucket").alias("bucket")))
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     mine = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     other = F.col("other")
@@ -220,8 +220,8 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                                                     F.greatest("mine", other)).alias("task"),
                        (F.greatest("mine", other)).alias("second"),
                        (F.col("mine") != other).alias("two")))
-    members = members.groupBy("doc_id").agg(F.collect_list(F.struct(
-        "task", (F.col("two") & (F.col("mine") == F.col("second"))).alias("later"), "two")).alias("tasks"))
+    members = stored(members.groupBy("doc_id").agg(F.collect_list(F.struct(
+        "task", (F.col("two") & (F.col("mine") == F.col("second"))).alias("later"), "two")).alias("tasks")))
     placed = (docs.join(members, "doc_id").join(sampled_docs.select("doc_id", "sketch"), "doc_id")
               .select("doc_id", "text", "sketch", F.explode("tasks").alias("at"))
               .select("doc_id", "text", "sketch", "at.*"))
@@ -256,8 +256,8 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
              .select("doc_id", "text", "sketch", "task", "later", "two")
              .mapInPandas(linked, "a long, b long"))
     classes = components(links, "a", "b")
-    judged = equal.join(classes, equal["one"] == classes["id"], "left").select(
-        "doc_id", F.coalesce("component", "one").alias("class_id"))
+    judged = stored(equal.join(classes, equal["one"] == classes["id"], "left").select(
+        "doc_id", F.coalesce("component", "one").alias("class_id")))
     sizes = judged.groupBy("class_id").agg(F.count("*").alias("class_size"))
     return judged.join(sizes, "class_id").select(
         "doc_id", "class_id", "class_size", (F.col("doc_id") == F.col("class_id")).alias("kept")

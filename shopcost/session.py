@@ -7,7 +7,9 @@ program can hold a large share of all laser runs) and coalesces small shuffle ou
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -57,6 +59,17 @@ def shared_dir(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` as written to the shared folder, for a reduced table that later steps join.
+
+    Spark knows the size of files, so it sends a small table to all tasks without dealing out
+    the other side, and steps that use it several times don't plan and run its making each time.
+    """
+    folder = f"{shared_dir(rows.sparkSession)}/stored-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def output_root(spark: SparkSession) -> str:
     """Where job outputs live that later applications take up again.
 

@@ -113,6 +113,13 @@ def test_sources_come_near_their_targets(spark):
     assert mixing.mix(docs.limit(0)).isEmpty()
 
 
+def test_filling_gaps_adds_no_partitions(spark):
+    """Otherwise each fill has more tasks than the one before, all of which the driver keeps track of."""
+    rows = [(k, "w " * (1 + k % 50), "ab"[k % 2]) for k in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    assert mixing.mix(docs).rdd.getNumPartitions() == 3
+
+
 def test_inclusion_follows_size_and_short_documents_fill_gaps(spark):
     """Half of the words are wanted; the long document of 3000 words can leave a large gap."""
     rows = [(k, "w " * (4 + 16 * (k % 2)), "a") for k in range(8000)]
