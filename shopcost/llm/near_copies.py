@@ -9,7 +9,7 @@ in a bucket decides which of them are linked. Classes are the connected componen
 
 Equal word sequences are merged first. Large buckets are dealt out as pairs of blocks, so no
 task holds more than two blocks, and a task returns links that connect its texts, never all
-pairs.
+pairs. Texts that share no bucket stay where they are read.
 """
 
 from __future__ import annotations
@@ -39,6 +39,10 @@ BLOCK = 1024
 #: has a standard deviation of 0.06, so this loses no more than one link in 100,000.
 PROMISING = 0.5
 
+#: Places in the bitmap of texts to compare (16 MB), each shared by ids with equal hashes, and
+#: places in each of its rows, which ``bitmap_construct_agg`` fixes.
+PLACES, SEGMENT = 1 << 27, 1 << 15
+
 _SEEDS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64))
 
 
@@ -168,6 +172,19 @@ def connecting(sketches: np.ndarray, sets: list[tuple[np.ndarray, np.ndarray]],
             own[ids[mine]] = 0
 
 
+def probably_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``wanted``, and a few others, without a shuffle of ``docs``.
+
+    A later join drops the others, so that only texts which it needs are dealt out.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(PLACES))
+    segment, at = F.shiftright(place, 15), place % SEGMENT
+    bitmap = wanted.groupBy(segment.alias("segment")).agg(F.bitmap_construct_agg(at).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10)
+    return docs.join(F.broadcast(bitmap), (segment == bitmap["segment"])
+                     & (F.getbit(byte.cast("int"), (at % 8).cast("int")) == 1)).select(docs["*"])
+
+
 def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The class of near-duplicates of each row of ``docs`` (columns doc_id and text).
 
@@ -222,7 +239,7 @@ def near_copies(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                        (F.col("mine") != other).alias("two")))
     members = stored(members.groupBy("doc_id").agg(F.collect_list(F.struct(
         "task", (F.col("two") & (F.col("mine") == F.col("second"))).alias("later"), "two")).alias("tasks")))
-    placed = (docs.join(members, "doc_id").join(sampled_docs.select("doc_id", "sketch"), "doc_id")
+    placed = (probably_in(docs, members).join(members, "doc_id").join(sampled_docs.select("doc_id", "sketch"), "doc_id")
               .select("doc_id", "text", "sketch", F.explode("tasks").alias("at"))
               .select("doc_id", "text", "sketch", "at.*"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopcost.llm.components import components
 from shopcost.llm.exact_copies import exact_copies, without_copies
-from shopcost.llm.near_copies import near_copies
+from shopcost.llm.near_copies import near_copies, probably_in
 
 SCHEMA = "doc_id long, text string, file string"
 
@@ -87,6 +87,17 @@ def test_large_buckets_are_compared_in_blocks(spark, scratch, monkeypatch):
     assert {r.class_id for r in near_copies(stored(spark, rows, scratch)).collect()} == {0}
 
 
+def test_only_texts_to_compare_are_dealt_out(spark):
+    docs = spark.range(-3000, 3000).selectExpr("id * 1234567890123 as doc_id", "'text' as text")
+    wanted = docs.where("doc_id % 7 = 0").select("doc_id")
+    found = probably_in(docs.union(docs.limit(1)).union(spark.sql("select null, 'x'")), wanted)
+    ids = [r.doc_id for r in found.collect()]
+    assert {r.doc_id for r in wanted.collect()} <= set(ids) and len(ids) < wanted.count() + 20
+    assert found.columns == docs.columns
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(k, k + 1) for k in range(30)] + [(100, k) for k in range(101, 160)] + [(7, 7), (None, 3), (200, 201), (201, 200)]
     found = components(spark.createDataFrame(links, "x long, y long"), "x", "y")
