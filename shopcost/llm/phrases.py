@@ -22,11 +22,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopcost.llm.words import mixed
+from shopcost.llm.words import PIECE, POWERS, mixed
 from shopcost.session import shared_dir
 
 #: Bytes of text in one index.
@@ -54,8 +53,25 @@ def _joined(parts: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _hashes(words: list[str]) -> np.ndarray:
-    return np.fromiter((xxhash.xxh3_64_intdigest(w) for w in words), np.uint64, len(words))
+def _hashes(words: pa.Array) -> np.ndarray:
+    """One hash for each string, from all bytes at once."""
+    words = pa.concat_arrays([words.cast(pa.large_binary())])
+    _, ends, data = words.buffers()
+    ends = np.frombuffer(ends, np.int64)[words.offset:words.offset + len(words) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]]
+    ends = ends - ends[0]
+    place = np.arange(len(data)) - np.repeat(ends[:-1], np.diff(ends))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * POWERS[place % PIECE], out=sums[1:])
+    return mixed(np.diff(sums[ends]))
+
+
+def _order(values: np.ndarray) -> np.ndarray:
+    """Where whole numbers from 0 on stand in order, equal ones as they come."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(values, kind="stable")
+    return np.sort(values << bits | np.arange(len(values))) & ((1 << bits) - 1)
 
 
 class Index:
@@ -89,12 +105,12 @@ class Index:
             key = ids.copy()
             for k in range(1, length):
                 key = (key << bits) | ahead[k:k + n]
-            order = np.argsort(key)
+            order = _order(key)
         else:
             order = np.lexsort([ahead[k:k + n] for k in range(length - 1, -1, -1)])
         before = ids[order - 1]
         # Row k of the index, less its first word, is row rest[k]
-        rest = np.argsort(before, kind="stable")
+        rest = _order(before)
         first = before[rest]
         interval = ids[order]
         start = np.diff(interval, prepend=-1) != 0
@@ -151,8 +167,8 @@ def _counted(docs: DataFrame, length: int, frequent: np.ndarray | None, block: i
             if not len(index.vocabulary):
                 continue
             if length > 1:
-                seed = _hashes([lang])
-                words = np.concatenate([seed, _hashes(index.vocabulary.to_pylist())])
+                seed = _hashes(pa.array([lang]))
+                words = np.concatenate([seed, _hashes(index.vocabulary)])
                 if length == 2:
                     kept = known(_joined([np.broadcast_to(seed, len(words)), words]))
                     kept[0] = False
@@ -179,12 +195,16 @@ def _counted(docs: DataFrame, length: int, frequent: np.ndarray | None, block: i
 
 
 def _bitmap(phrases: DataFrame, places: int) -> np.ndarray:
-    """Which hashes the frequent ``phrases`` (lang, phrase) have, as bits; of a fixed size."""
+    """Which hashes the frequent ``phrases`` (lang, phrase) have, as bits; of a fixed size.
+
+    All phrases have the same number of words.
+    """
     @F.pandas_udf("long")
     def place(lang: pd.Series, phrase: pd.Series) -> pd.Series:
-        out = [_joined([_hashes([w]) for w in (g, *p.split(" "))])[0] % np.uint64(places)
-               for g, p in zip(lang, phrase, strict=True)]
-        return pd.Series(np.array(out, np.uint64).view(np.int64))
+        words = pc.split_pattern(pa.array(phrase, pa.large_string()), " ")
+        hashes = _hashes(words.flatten()).reshape(len(phrase), -1)
+        out = _joined([_hashes(pa.array(lang, pa.large_string())), *hashes.T])
+        return pd.Series((out % np.uint64(places)).view(np.int64))
 
     segment = 1 << 15  # bits in what bitmap_construct_agg returns
     rows = phrases.select(place("lang", "phrase").alias("at")).groupBy(

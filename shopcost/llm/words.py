@@ -24,7 +24,7 @@ def _powers(base: int) -> np.ndarray:
                                np.cumprod(np.full(PIECE, base, np.uint64), dtype=np.uint64)])
 
 
-_POWERS, _INVERSE = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+POWERS, _INVERSE = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -46,7 +46,7 @@ def word_hashes(text: str | None) -> np.ndarray:
         edges = np.flatnonzero(np.diff(_IS_WORD[part], prepend=False, append=False))
         first, last = edges[::2], edges[1::2]
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * _POWERS[:len(part)], out=sums[1:])
+        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * POWERS[:len(part)], out=sums[1:])
         found.append(mixed((sums[last] - sums[first]) * _INVERSE[first]))
         start = end
     return np.concatenate(found) if found else np.empty(0, np.uint64)

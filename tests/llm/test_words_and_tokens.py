@@ -6,6 +6,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -50,6 +51,18 @@ def test_collocations_match_counting_one_by_one(spark):
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_words_are_hashed_and_sorted_all_at_once():
+    words = ["red", "der", "", "é", "漢字", "red", "x" * 3_000_000, "x" * 2_999_999, "re", "d"]
+    found = phrases._hashes(pa.array(words, pa.large_string()))
+    assert [words.index(w) for w in words] == [found.tolist().index(h) for h in found.tolist()]
+    assert phrases._hashes(pa.array(words)[3:6]).tolist() == found[3:6].tolist()
+    assert len(phrases._hashes(pa.array([], pa.string()))) == 0
+    for most in (1, 50, 1 << 40, 1 << 62):
+        values = np.random.default_rng(1).integers(0, most, 5000)
+        values[::3] = values[0]
+        assert phrases._order(values).tolist() == np.argsort(values, kind="stable").tolist()
+
+
 def linked(text, bytewise, pieces, names):
     """Groups of tokens that end together, found by walking through both lists."""
     ids = [bytewise.encode(" " + text, add_special_tokens=False).ids, pieces.encode(text)]
